@@ -1,0 +1,8 @@
+"""Structured Streaming jobs over the live feed and landing trip lines.
+
+Every job keeps its progress (offsets and operator state) in a checkpoint
+folder, so stopping and restarting it resumes where it left off. Running
+aggregates write their complete current result after each micro-batch;
+append-only jobs (ingest, de-duplication, closed windows) use the file sink,
+whose commit log makes each output row land exactly once.
+"""
