@@ -53,13 +53,18 @@ def accuracy_for(rel_error: float) -> int:
 
 def approx_quantiles(df: DataFrame, col: str, probs, rel_error: float = 0.01) -> DataFrame:
     """Estimated quantiles of a column within `rel_error` rank error: one row,
-    one column per probability (q_<p>), each an actual input value."""
+    one column per probability, each an actual input value. Columns are named
+    by quantile_name (0.25 -> q_0_25)."""
     arr = F.percentile_approx(col, list(probs), accuracy_for(rel_error))
     return df.agg(arr.alias("_q")).select(
-        *[F.get(F.col("_q"), i).alias(f"q_{p:g}") for i, p in enumerate(probs)]
+        *[F.get(F.col("_q"), i).alias(quantile_name(p)) for i, p in enumerate(probs)]
     )
 
 
+def quantile_name(p: float) -> str:
+    return "q_" + f"{p:g}".replace(".", "_")
+
+
 def iqr_fences(df: DataFrame, col: str, factor: float = 1.5, exact: bool = True,
                rel_error: float = 0.01) -> DataFrame:
     """q1, q3 and the fences q1 - f*IQR and q3 + f*IQR of a column; one row.

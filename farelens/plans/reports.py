@@ -36,11 +36,15 @@ def top_taxis_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_lines(tq.top_taxis_by_drivers(spark, tables_dir), "medallion", "n_drivers")
 
 
+def hour_lines(hourly: DataFrame, value: str) -> DataFrame:
+    """'(hour, value)' lines of a per-hour result: pickup_hour, value."""
+    line = F.concat(F.lit("("), F.col("pickup_hour").cast("string"), F.lit(", "), _float(value), F.lit(")"))
+    return hourly.select("pickup_hour", line.alias("value"))
+
+
 def hourly_card_share_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'(hour, pct)' lines of the hourly card share, one per hour."""
-    shares = tq.card_share_by_hour(spark, tables_dir)
-    line = F.concat(F.lit("("), F.col("pickup_hour").cast("string"), F.lit(", "), _float("card_pct"), F.lit(")"))
-    return shares.select("pickup_hour", line.alias("value"))
+    return hour_lines(tq.card_share_by_hour(spark, tables_dir), "card_pct")
 
 
 def tip_summary_lines(summary: DataFrame) -> DataFrame:

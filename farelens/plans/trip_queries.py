@@ -18,6 +18,7 @@ from farelens.functions import is_cash, pickup_date_text, round_half_even_2
 from farelens.operators import aggregates as agg
 from farelens.operators import audit, cleaning, rates, stats
 from farelens.operators.halving import halving_fold
+from farelens.plans import questions
 from farelens.plans.sql_common import HOUR_SQL, TRIP_VIEWS_SQL, round2_sql
 from farelens.schema import AMOUNT_FIELDS
 from farelens.sources import payment_types_table, trip_lines_table
@@ -118,8 +119,7 @@ DRIVERS_PER_TAXI_SQL = TRIP_VIEWS_SQL + (
 
 def top_taxis_by_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten taxis with the most distinct drivers on paid trips."""
-    counts = agg.drivers_per_taxi(cleaning.paid_trips(_trips(spark, tables_dir)))
-    return stats.top_k(counts.select("medallion", "n_drivers"), "n_drivers", TOP_K, ["medallion"])
+    return questions.top_taxis(_trips(spark, tables_dir), TOP_K)
 
 
 TOP_TAXIS_BY_DRIVERS_SQL = TRIP_VIEWS_SQL + (
@@ -180,8 +180,7 @@ DRIVER_PER_MINUTE_SQL = TRIP_VIEWS_SQL + (
 
 def top_drivers_per_minute_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten drivers with the largest sum of per-trip money per minute."""
-    scores = agg.driver_per_minute_score(cleaning.paid_trips(_trips(spark, tables_dir)), "sum")
-    return stats.top_k(scores, "sum_per_minute", TOP_K, ["hack_license"])
+    return questions.top_drivers_per_minute(_trips(spark, tables_dir), TOP_K, "sum")
 
 
 TOP_DRIVERS_PER_MINUTE_SUM_SQL = TRIP_VIEWS_SQL + (
@@ -191,8 +190,7 @@ TOP_DRIVERS_PER_MINUTE_SUM_SQL = TRIP_VIEWS_SQL + (
 
 def top_drivers_per_minute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten drivers with the highest mean per-trip money per minute."""
-    scores = agg.driver_per_minute_score(cleaning.paid_trips(_trips(spark, tables_dir)), "mean")
-    return stats.top_k(scores, "mean_per_minute", TOP_K, ["hack_license"])
+    return questions.top_drivers_per_minute(_trips(spark, tables_dir), TOP_K, "mean")
 
 
 TOP_DRIVERS_PER_MINUTE_MEAN_SQL = TRIP_VIEWS_SQL + (
@@ -234,9 +232,7 @@ DRIVER_PER_MILE_SQL = TRIP_VIEWS_SQL + (
 
 
 def top_drivers_per_mile_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = cleaning.parsed_trips(_trips(spark, tables_dir))
-    means = agg.driver_per_mile_mean(rows).select("hack_license", "mean_per_mile")
-    return stats.top_k(means, "mean_per_mile", TOP_K, ["hack_license"])
+    return questions.top_drivers_per_mile(_trips(spark, tables_dir), TOP_K, "mean")
 
 
 TOP_DRIVERS_PER_MILE_MEAN_SQL = TRIP_VIEWS_SQL + (
@@ -246,9 +242,7 @@ TOP_DRIVERS_PER_MILE_MEAN_SQL = TRIP_VIEWS_SQL + (
 
 
 def top_drivers_per_mile_halving(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = rates.with_per_mile(cleaning.parsed_trips(_trips(spark, tables_dir)))
-    folds = halving_fold(rows, "hack_license", ["pickup_datetime"], "per_mile", "halving_per_mile")
-    return stats.top_k(folds, "halving_per_mile", TOP_K, ["hack_license"])
+    return questions.top_drivers_per_mile(_trips(spark, tables_dir), TOP_K, "halving")
 
 
 TOP_DRIVERS_PER_MILE_HALVING_SQL = TRIP_VIEWS_SQL + (
@@ -309,8 +303,7 @@ TAXI_SCORECARD_SQL = TRIP_VIEWS_SQL + (
 
 
 def hourly_surcharge_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    moving = rates.with_pickup_hour(cleaning.moving_trips(_trips(spark, tables_dir)))
-    return agg.hourly_surcharge_per_mile(moving)
+    return questions.hourly_surcharge(_trips(spark, tables_dir))
 
 
 HOURLY_SURCHARGE_PER_MILE_SQL = TRIP_VIEWS_SQL + (
@@ -321,8 +314,7 @@ HOURLY_SURCHARGE_PER_MILE_SQL = TRIP_VIEWS_SQL + (
 
 def best_hour_surcharge_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pickup hour with the highest mean surcharge per mile (the best hour to work)."""
-    hourly = hourly_surcharge_per_mile(spark, tables_dir).select("pickup_hour", "surcharge_per_mile")
-    return stats.top_k(hourly, "surcharge_per_mile", 1, ["pickup_hour"])
+    return questions.best_hour(_trips(spark, tables_dir), 1)
 
 
 BEST_HOUR_SURCHARGE_PER_MILE_SQL = TRIP_VIEWS_SQL + (
@@ -332,8 +324,7 @@ BEST_HOUR_SURCHARGE_PER_MILE_SQL = TRIP_VIEWS_SQL + (
 
 
 def card_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = rates.with_pickup_hour(cleaning.parsed_trips(_trips(spark, tables_dir)))
-    return agg.card_share_by_hour(parsed)
+    return questions.card_share_hourly(_trips(spark, tables_dir))
 
 
 _CASH_SHARE = "count(*) FILTER (WHERE payment_type = 'CSH') / count(*)"
@@ -345,7 +336,7 @@ CARD_SHARE_BY_HOUR_SQL = TRIP_VIEWS_SQL + (
 
 
 def payment_share_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.payment_share_overall(cleaning.parsed_trips(_trips(spark, tables_dir)))
+    return questions.payment_share(_trips(spark, tables_dir))
 
 
 PAYMENT_SHARE_OVERALL_SQL = TRIP_VIEWS_SQL + (
@@ -425,10 +416,7 @@ PAYMENT_MIX_BY_TYPE_SQL = TRIP_VIEWS_SQL + (
 
 def tip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, median and quartiles (interpolated) of the tip over parsed trips."""
-    parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
-    return parsed.agg(*stats.quartile_exprs("tip_amount")).select(
-        F.col("mean").alias("mean_tip"), F.col("median").alias("median_tip"), "q1", "q3"
-    )
+    return questions.tip_stats(_trips(spark, tables_dir))
 
 
 TIP_SUMMARY_SQL = TRIP_VIEWS_SQL + (
@@ -492,7 +480,7 @@ def total_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated q1, median and q3 of total_amount within 1% rank error."""
     parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
     q = stats.approx_quantiles(parsed, "total_amount", [0.25, 0.5, 0.75], rel_error=0.01)
-    return q.select(F.col("q_0.25").alias("q1"), F.col("q_0.5").alias("median"), F.col("q_0.75").alias("q3"))
+    return q.select(F.col("q_0_25").alias("q1"), F.col("q_0_5").alias("median"), F.col("q_0_75").alias("q3"))
 
 
 _DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -528,18 +516,12 @@ def _fences_sql(c: str) -> str:
 IQR_FENCES_SQL = TRIP_VIEWS_SQL + _fences_sql("total_amount") + " UNION ALL " + _fences_sql("tip_amount")
 
 
-def _outliers(spark: SparkSession, tables_dir: str, col: str, exact: bool = True) -> DataFrame:
-    parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
-    fences = stats.iqr_fences(parsed, col, exact=exact)
-    return stats.iqr_outliers(parsed.select("file_name", "line_no", col), col, fences)
-
-
 def total_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _outliers(spark, tables_dir, "total_amount")
+    return questions.outliers(_trips(spark, tables_dir), "total_amount", exact=True)
 
 
 def tip_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _outliers(spark, tables_dir, "tip_amount")
+    return questions.outliers(_trips(spark, tables_dir), "tip_amount", exact=True)
 
 
 def _outliers_sql(c: str) -> str:
@@ -555,8 +537,7 @@ TIP_OUTLIERS_SQL = _outliers_sql("tip_amount")
 
 
 def _top_outliers(spark: SparkSession, tables_dir: str, col: str, exact: bool) -> DataFrame:
-    out = _outliers(spark, tables_dir, col, exact=exact).select(col)
-    return out.orderBy(F.desc(col)).limit(TOP_K)
+    return questions.top_outliers(_trips(spark, tables_dir), col, TOP_K, exact=exact)
 
 
 def top_total_outliers_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
