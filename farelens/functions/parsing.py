@@ -18,9 +18,17 @@ _WS = r"[ \t\n\x0B\f\r]"
 # number.
 NUMBER_PATTERN = rf"^{_WS}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*$"
 
+_MAX_DOUBLE = 1.7976931348623157e308
+
 # An hour token: an optionally signed run of ASCII digits, perhaps padded.
 HOUR_PATTERN = rf"^{_WS}*([+-]?[0-9]+){_WS}*$"
 
+# The hour inside a whole pickup stamp: the first space, padding, a
+# non-negative integer (or a signed zero), padding, then a colon, a space or
+# the end of the text.
+_PAD = r"[\t\n\x0B\f\r]"
+PICKUP_HOUR_PATTERN = rf"^[^ ]* {_PAD}*(\+?[0-9]+|-0+){_PAD}*(?::| |$)"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,7 +51,9 @@ def parse_number(text) -> Column:
     """
     t = _col(text)
     d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    # The pattern admits no NaN, so only overflow can make d non-finite; one
+    # comparison (false for infinity) keeps the expression small.
+    return F.when(F.abs(d) <= F.lit(_MAX_DOUBLE), d)
 
 
 def pickup_hour(pickup_text) -> Column:
@@ -53,11 +63,14 @@ def pickup_hour(pickup_text) -> Column:
     before its first colon. That must be an optionally signed integer that fits
     an INT and is not negative. The hour has no upper bound and no time zone
     applies, so the text alone decides.
+
+    One anchored pattern does all of it (the token can hold no space, so its
+    padding is other white space), and a negative value can only be a signed
+    zero, so the pattern admits exactly the valid hours and the cast is the
+    only other step.
     """
-    token = F.split_part(F.split_part(_col(pickup_text), F.lit(" "), F.lit(2)), F.lit(":"), F.lit(1))
-    core = F.regexp_extract(token, HOUR_PATTERN, 1)
-    hour = F.when(core != F.lit(""), core.try_cast("int"))
-    return F.when(hour >= 0, hour)
+    core = F.regexp_extract(_col(pickup_text), PICKUP_HOUR_PATTERN, 1)
+    return core.try_cast("int")
 
 
 def pickup_date_text(pickup_text) -> Column:

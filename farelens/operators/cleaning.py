@@ -60,10 +60,16 @@ def typed_trips(lines: DataFrame) -> DataFrame:
 
     Text fields stay verbatim and untrimmed. A numeric field becomes a DOUBLE
     when it is a finite number under the number rule, else NULL. The field
-    array is built once per line; each column reads one element of it.
+    array is built once per line; each column reads one element of it. The
+    split array's size is the field count, so no separate count is needed.
     """
-    split = drop_malformed(lines).select("file_name", "line_no", split_fields().alias("_fields"))
-    return split.select("file_name", "line_no", *trip_columns(F.col("_fields")))
+    # explode(array(...)) of the one split array puts the split in a Generate
+    # node. Filters on typed columns cannot be pushed below it, so the split
+    # runs once per line instead of once per predicate, while unused typed
+    # columns are still pruned from the projection above it.
+    split = lines.select("file_name", "line_no", F.explode(F.array(split_fields())).alias("_fields"))
+    well_formed = split.where(F.size("_fields") == N_TRIP_FIELDS)
+    return well_formed.select("file_name", "line_no", *trip_columns(F.col("_fields")))
 
 
 def paid_rule() -> F.Column:
