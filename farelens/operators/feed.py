@@ -78,9 +78,8 @@ def late_rows(feed: DataFrame, max_lateness_seconds: float = 3600.0) -> DataFram
     Lateness is received_at - dropoff_datetime in seconds with microsecond
     fraction; it may be negative. Rows without a dropoff are excluded.
     """
-    micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("dropoff_datetime").cast("timestamp")
-    )
+    # Both stamps are wall-clock values; their difference needs no time zone.
+    micros = F.expr("timestampdiff(MICROSECOND, dropoff_datetime, received_at)")
     return (
         feed.where(F.col("dropoff_datetime").isNotNull())
         .select("feed_offset", (micros / F.lit(1e6)).alias("lateness_seconds"))

@@ -11,7 +11,7 @@ after the tables), which states the same result independently and is used by
 the tests.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions import is_cash, pickup_date_text, round_half_even_2
@@ -389,16 +389,17 @@ HOURLY_PROFILE_SQL = TRIP_VIEWS_SQL + (
 def payment_mix_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payment text: trips, share of all parsed trips, and the code's label.
 
-    The per-text counts are a handful of rows; the code table is a small
-    dimension joined after the aggregate, and the total comes from the same
-    counts, so the trips are scanned once.
+    The per-text counts have one row per distinct text; the total is a
+    one-row aggregate of those counts (a fixed-size broadcast), and the code
+    table is a small dimension joined after the aggregate.
     """
     parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
     counts = parsed.groupBy("payment_type").agg(F.count(F.lit(1)).alias("n_trips"))
-    total = F.sum("n_trips").over(Window.partitionBy())
+    total = counts.agg(F.sum("n_trips").alias("_total"))
     labels = payment_types_table(spark, tables_dir).select("payment_type", "description")
     return (
-        counts.withColumn("share_pct", F.lit(100.0) * F.col("n_trips") / total)
+        counts.crossJoin(F.broadcast(total))
+        .withColumn("share_pct", F.lit(100.0) * F.col("n_trips") / F.col("_total"))
         .join(labels, "payment_type", "left")
         .select("payment_type", "description", "n_trips", "share_pct")
     )
