@@ -18,8 +18,6 @@ _WS = r"[ \t\n\x0B\f\r]"
 # number.
 NUMBER_PATTERN = rf"^{_WS}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*$"
 
-_MAX_DOUBLE = 1.7976931348623157e308
-
 # An hour token: an optionally signed run of ASCII digits, perhaps padded.
 HOUR_PATTERN = rf"^{_WS}*([+-]?[0-9]+){_WS}*$"
 
@@ -51,9 +49,11 @@ def parse_number(text) -> Column:
     """
     t = _col(text)
     d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    # The pattern admits no NaN, so only overflow can make d non-finite; one
-    # comparison (false for infinity) keeps the expression small.
-    return F.when(F.abs(d) <= F.lit(_MAX_DOUBLE), d)
+    # The pattern admits no NaN, so only overflow can make d non-finite.
+    # x % +inf is x for every finite x (exactly) and NaN for an infinity, and
+    # nanvl turns that NaN into NULL: d is referenced once, which keeps the
+    # expression, and the code generated for every predicate using it, small.
+    return F.nanvl(d % F.lit(float("inf")), F.lit(None).cast("double"))
 
 
 def pickup_hour(pickup_text) -> Column:
