@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelens.operators import feed as feed_ops
 from farelens.operators import stats
 from farelens.plans.sql_common import FEED_VIEWS_SQL
+from farelens.schema import TRIP_FIELDS
 from farelens.sources import trip_feed_table
 
 TOP_K = 10
@@ -72,3 +73,47 @@ FEED_LATE_ROWS_SQL = (
 
 def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.quality_profile(trip_feed_table(spark, tables_dir))
+
+
+def feed_first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed without redeliveries: per trip, the row with the smallest offset.
+
+    A trip is the 17 trip columns (NULL equals NULL, NaN equals NaN). The
+    batch counterpart of the streaming de-duplication; each group is one trip's
+    few deliveries, so no group is large.
+    """
+    feed = trip_feed_table(spark, tables_dir)
+    columns = feed.columns
+    firsts = feed.groupBy(*TRIP_FIELDS).agg(F.min_by(F.struct(*columns), F.col("feed_offset")).alias("_row"))
+    return firsts.select("_row.*")
+
+
+FEED_FIRST_DELIVERIES_SQL = (
+    "SELECT * FROM trip_feed QUALIFY row_number() OVER (PARTITION BY "
+    + ", ".join(TRIP_FIELDS)
+    + " ORDER BY feed_offset) = 1"
+)
+
+
+def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips delivered more than once: first offset, deliveries, and the
+    seconds between the first and the last arrival."""
+    feed = trip_feed_table(spark, tables_dir)
+    spread = F.expr("timestampdiff(MICROSECOND, min(received_at), max(received_at))") / F.lit(1e6)
+    return (
+        feed.groupBy(*TRIP_FIELDS)
+        .agg(
+            F.min("feed_offset").alias("first_offset"),
+            F.count(F.lit(1)).alias("n_deliveries"),
+            spread.alias("redelivery_span_seconds"),
+        )
+        .where(F.col("n_deliveries") > 1)
+        .select("first_offset", "n_deliveries", "redelivery_span_seconds")
+    )
+
+
+FEED_REDELIVERIES_SQL = (
+    "SELECT min(feed_offset) AS first_offset, count(*) AS n_deliveries, "
+    "(epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6 AS redelivery_span_seconds "
+    "FROM trip_feed GROUP BY " + ", ".join(TRIP_FIELDS) + " HAVING count(*) > 1"
+)

@@ -415,6 +415,26 @@ PAYMENT_MIX_BY_TYPE_SQL = TRIP_VIEWS_SQL + (
 # --- Tips and amounts -------------------------------------------------------
 
 
+def tip_share_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment text, over parsed trips with a positive fare: trips, the
+    mean per-trip tip as a percentage of the fare, and all tips as a
+    percentage of all fares. Cash tips are rarely recorded, which this shows."""
+    parsed = cleaning.parsed_trips(_trips(spark, tables_dir)).where(F.col("fare_amount") > 0)
+    return parsed.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.avg(F.lit(100.0) * F.col("tip_amount") / F.col("fare_amount")).alias("mean_tip_pct"),
+        (F.lit(100.0) * F.sum("tip_amount") / F.sum("fare_amount")).alias("tips_over_fares_pct"),
+    )
+
+
+TIP_SHARE_BY_PAYMENT_SQL = TRIP_VIEWS_SQL + (
+    "SELECT payment_type, count(*) AS n_trips, avg(100.0 * tip_amount / fare_amount) AS mean_tip_pct, "
+    "100.0 * sum(tip_amount) / sum(fare_amount) AS tips_over_fares_pct FROM parsed WHERE fare_amount > 0 GROUP BY 1"
+)
+
+
+
+
 def tip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, median and quartiles (interpolated) of the tip over parsed trips."""
     return questions.tip_stats(_trips(spark, tables_dir))
