@@ -10,9 +10,9 @@ so each rate's weight depends only on how many of the driver's rates come after
 it. A window partitioned by driver would put every trip of the busiest driver
 into one task. Instead:
 
-  1. Range-partition the narrow (driver, order keys, rate) rows on the full sort
-     key and sort within partitions. A driver with many trips spans several
-     consecutive partitions, each holding a contiguous run of its rates.
+  1. Range-partition the narrow (driver, order keys, rate, row id) rows on the
+     full sort key and sort within partitions. A driver with many trips spans
+     several consecutive partitions, each holding a contiguous run of its rates.
   2. One vectorised pass per partition (mapInPandas, numpy) folds each run of a
      driver into a segment (count c, weighted sum s, first rate), where s uses
      weights counted from the end of the run. Runs never leave their task.
@@ -85,11 +85,14 @@ def halving_fold(df: DataFrame, key: str, order_by, rate: str, out: str = "halvi
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     spark = df.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows equal in key, order and rate are interchangeable in the fold, so a
+    # per-row id is a free last sort key: it lets range partitioning split even
+    # a large group of identical repeated rows over several tasks.
     narrow = df.select(
         F.col(key).alias("key"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
-        F.col(rate).alias("rate"),
+        F.col(rate).alias("rate"), F.monotonically_increasing_id().alias("_tie"),
     )
-    sort_cols = ["key"] + [f"_o{i}" for i in range(len(order_by))] + ["rate"]
+    sort_cols = ["key"] + [f"_o{i}" for i in range(len(order_by))] + ["rate", "_tie"]
     ranged = narrow.repartitionByRange(n_parts, *sort_cols).sortWithinPartitions(*sort_cols)
     segs = ranged.select("key", "rate").mapInPandas(_segments, _SEGMENT_SCHEMA)
     later_w = Window.partitionBy("key").orderBy(F.desc("part"), F.desc("batch")).rowsBetween(

@@ -45,3 +45,11 @@ def test_same_result_for_any_partitioning(spark):
     results = {n: halving_fold(df, "k", ["t"], "r", "h", num_partitions=n).collect()[0].h for n in (1, 3, 50)}
     assert max(results.values()) - min(results.values()) < 1e-12
     assert abs(results[1] - literal_fold(rows)["d"]) < 1e-12
+
+
+def test_hot_group_of_identical_rows_is_split(spark):
+    rows = [("d", "same", 5.0)] * 3000 + [("d", "later", 9.0)] + [("e", "x", 1.0)]
+    df = spark.createDataFrame(rows, "k string, t string, r double")
+    got = {r.k: r.h for r in halving_fold(df, "k", ["t"], "r", "h", num_partitions=16).collect()}
+    want = literal_fold(rows)
+    assert abs(got["d"] - want["d"]) < 1e-12 and got["e"] == 1.0
