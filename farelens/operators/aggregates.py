@@ -32,15 +32,20 @@ def taxis_per_driver(trips: DataFrame) -> DataFrame:
     return trips.groupBy("hack_license").agg(F.count_distinct("medallion").alias("n_taxis"))
 
 
-def approx_drivers_per_taxi(trips: DataFrame, rsd: float = 0.03) -> DataFrame:
-    """Per medallion: a HyperLogLog++ estimate of distinct drivers.
+def approx_distinct(col, lg_k: int = 12) -> F.Column:
+    """Estimated distinct count of a column from a mergeable HLL sketch.
 
-    Memory per group is fixed by `rsd` (about 1.6 KB at 3%), whatever the
-    number of drivers, and small counts are nearly exact.
+    The sketch has 2**lg_k buckets (relative error about 1.04 / sqrt(2**lg_k):
+    1.6% at 12, 0.8% at 14) and is held as one binary value per group, so its
+    memory is fixed by lg_k whatever the number of values, and small counts are
+    exact. It merges across tasks, so it aggregates partially before shuffles.
     """
-    return trips.groupBy("medallion").agg(
-        F.approx_count_distinct("hack_license", rsd).alias("n_drivers_est")
-    )
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_drivers_per_taxi(trips: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per medallion: an estimate of distinct drivers from an HLL sketch."""
+    return trips.groupBy("medallion").agg(approx_distinct("hack_license", lg_k).alias("n_drivers_est"))
 
 
 def trips_per_taxi(trips: DataFrame) -> DataFrame:

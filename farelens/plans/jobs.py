@@ -9,16 +9,18 @@ fails if its output folder exists. Each returns the result DataFrame it saved
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelens.operators.audit import pickup_hour_defects
 from farelens.operators.cleaning import malformed_lines, typed_trips
 from farelens.plans import questions
+from farelens.plans.reports import hour_lines
 from farelens.sinks import write_list_report, write_pairs, write_summary_report
 from farelens.sinks.text import write_lines
-from farelens.plans.reports import hour_lines
 from farelens.sources import read_text_lines
 
 
 def _trips(spark: SparkSession, input_path) -> DataFrame:
-    return typed_trips(read_text_lines(spark, input_path))
+    # The reports need no line numbers, so the text is scanned once.
+    return typed_trips(read_text_lines(spark, input_path, line_numbers=False))
 
 
 def top_taxis_job(spark: SparkSession, input_path, output_path: str, k: int = 10) -> DataFrame:
@@ -77,10 +79,16 @@ def outlier_job(spark: SparkSession, input_path, output_path: str, col: str = "t
     return top
 
 
-def ingest_job(spark: SparkSession, input_path, trips_path: str, quarantine_path: str) -> DataFrame:
-    """Write typed trips and the malformed-line quarantine as Parquet tables."""
+def ingest_job(spark: SparkSession, input_path, trips_path: str, quarantine_path: str,
+               hour_defects_path: str = None) -> DataFrame:
+    """Write typed trips and the malformed-line quarantine as Parquet tables,
+    and optionally the trips whose pickup hour cannot be read. Every line is
+    numbered within its file, so each row traces back to its raw line."""
     lines = read_text_lines(spark, input_path)
     trips = typed_trips(lines)
     trips.write.mode("errorifexists").parquet(trips_path)
     malformed_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
-    return spark.read.parquet(trips_path)
+    typed = spark.read.parquet(trips_path)
+    if hour_defects_path:
+        pickup_hour_defects(typed).write.mode("errorifexists").parquet(hour_defects_path)
+    return typed

@@ -128,7 +128,7 @@ TOP_TAXIS_BY_DRIVERS_SQL = TRIP_VIEWS_SQL + (
 
 
 def approx_drivers_per_taxi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct drivers per taxi (HyperLogLog++), every taxi."""
+    """Estimated distinct drivers per taxi (HLL sketch), every taxi."""
     return agg.approx_drivers_per_taxi(cleaning.paid_trips(_trips(spark, tables_dir)))
 
 
@@ -139,11 +139,12 @@ def approx_top_taxis_by_drivers(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct taxis and drivers on well-formed lines (1% rsd)."""
+    """Estimated distinct taxis and drivers on well-formed lines (about 0.8%
+    relative error, from fixed-size HLL sketches)."""
     trips = _trips(spark, tables_dir)
     return trips.agg(
-        F.approx_count_distinct("medallion", 0.01).alias("n_medallions_est"),
-        F.approx_count_distinct("hack_license", 0.01).alias("n_drivers_est"),
+        agg.approx_distinct("medallion", 14).alias("n_medallions_est"),
+        agg.approx_distinct("hack_license", 14).alias("n_drivers_est"),
     )
 
 

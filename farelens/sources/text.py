@@ -18,9 +18,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path) -> DataFrame:
-    """Read text files at `path` (a file, folder, glob or list of them)."""
+def read_text_lines(spark: SparkSession, path, line_numbers: bool = True) -> DataFrame:
+    """Read text files at `path` (a file, folder, glob or list of them).
+
+    With line_numbers=False, line_no is NULL and the files are scanned once;
+    numbering needs the per-split counts first, so it reads them twice.
+    """
     paths = [path] if isinstance(path, str) else list(path)
+    if not line_numbers:
+        return spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
+        )
     raw = spark.read.text(paths).select(
         F.col("value"),
         F.col("_metadata.file_path").alias("file_name"),

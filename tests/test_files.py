@@ -91,7 +91,16 @@ def test_report_jobs(spark, golden_files, workdir):
 
 
 def test_ingest_job_splits_every_line_once(spark, golden_files, workdir):
-    trips = jobs.ingest_job(spark, golden_files[1], os.path.join(workdir, "t"), os.path.join(workdir, "q"))
-    quarantine = spark.read.parquet(os.path.join(workdir, "q"))
+    out = {k: os.path.join(workdir, k) for k in ("t", "q", "h")}
+    trips = jobs.ingest_job(spark, golden_files[1], out["t"], out["q"], out["h"])
+    quarantine = spark.read.parquet(out["q"])
     assert trips.count() + quarantine.count() == len(GOLDEN_LINES)
     assert sorted(r.line_no for r in quarantine.collect()) == [11, 12]
+    hours = [tuple(r)[1:] for r in spark.read.parquet(out["h"]).collect()]
+    assert hours == [(9, "junk")]
+
+
+def test_unnumbered_lines(spark, golden_files):
+    df = read_text_lines(spark, golden_files[0], line_numbers=False)
+    assert sorted(r.value for r in df.collect()) == sorted(GOLDEN_LINES)
+    assert {r.line_no for r in df.collect()} == {None}
