@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions import is_cash, round_half_even_2
+from farelens.operators.halving import halving_fold
 from farelens.operators.rates import per_mile, per_minute, surcharge_per_mile
 
 
@@ -88,6 +89,18 @@ def driver_per_mile_mean(trips: DataFrame) -> DataFrame:
     )
 
 
+def driver_per_mile(trips: DataFrame, agg: str = "mean") -> DataFrame:
+    """Per driver, over trips of positive distance: the mean money per mile
+    (agg='mean'), or its pairwise-halving fold acc = (acc + r) / 2 over the
+    driver's trips in pickup-text order, ties by rate (agg='halving')."""
+    rows = trips.where(F.col("trip_distance") > 0).withColumn("per_mile", per_mile())
+    if agg == "mean":
+        return rows.groupBy("hack_license").agg(F.avg("per_mile").alias("mean_per_mile"))
+    if agg == "halving":
+        return halving_fold(rows, "hack_license", ["pickup_datetime"], "per_mile", "halving_per_mile")
+    raise ValueError(f"agg must be 'mean' or 'halving', not {agg!r}")
+
+
 def hourly_surcharge_per_mile(trips: DataFrame) -> DataFrame:
     """Per pickup hour: trips and mean surcharge per mile (a mean of ratios).
 

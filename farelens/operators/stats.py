@@ -61,6 +61,12 @@ def approx_quantiles(df: DataFrame, col: str, probs, rel_error: float = 0.01) ->
     )
 
 
+def approx_quartiles(df: DataFrame, col: str, rel_error: float = 0.01) -> DataFrame:
+    """Estimated q1, median and q3 of a column within `rel_error` rank error."""
+    q = df.agg(F.percentile_approx(col, [0.25, 0.5, 0.75], accuracy_for(rel_error)).alias("_q"))
+    return q.select(*[F.get(F.col("_q"), i).alias(n) for i, n in enumerate(("q1", "median", "q3"))])
+
+
 def quantile_name(p: float) -> str:
     return "q_" + f"{p:g}".replace(".", "_")
 
@@ -70,8 +76,8 @@ def iqr_fences(df: DataFrame, col: str, factor: float = 1.5, exact: bool = True,
     """q1, q3 and the fences q1 - f*IQR and q3 + f*IQR of a column; one row.
 
     exact=True uses discrete quartiles (the smallest value with at least p*n
-    values at or below it); exact=False uses the estimated quartiles, as the
-    saved outlier job of the source data pipeline does.
+    values at or below it); exact=False uses the estimated quartiles (within
+    `rel_error` rank error), as the saved outlier report does.
     """
     c = F.col(col)
     if exact:

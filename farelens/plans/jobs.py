@@ -25,7 +25,7 @@ def _trips(spark: SparkSession, input_path) -> DataFrame:
 
 def top_taxis_job(spark: SparkSession, input_path, output_path: str, k: int = 10) -> DataFrame:
     """Save ('medallion', n) lines of the k taxis with the most drivers."""
-    top = questions.top_taxis(_trips(spark, input_path), k)
+    top = questions.top_taxis_by_drivers(_trips(spark, input_path), k)
     write_pairs(top, output_path, "medallion", "n_drivers")
     return top
 
@@ -65,15 +65,15 @@ def driver_efficiency_job(spark: SparkSession, input_path, output_path: str, k:
 
 def tip_summary_job(spark: SparkSession, input_path, output_path: str) -> DataFrame:
     """Save the Mean Tip, Median Tip, Q1 and Q3 lines."""
-    summary = questions.tip_stats(_trips(spark, input_path))
+    summary = questions.tip_summary(_trips(spark, input_path))
     write_summary_report(summary, output_path)
     return summary
 
 
 def outlier_job(spark: SparkSession, input_path, output_path: str, col: str = "total_amount",
                 k: int = 10, exact: bool = False) -> DataFrame:
-    """Save 'Top 10 Outliers: [...]' under tip_stats. The saved job of the
-    source pipeline ranks total_amount with sketch quartiles (exact=False)."""
+    """Save 'Top 10 Outliers: [...]' under tip_stats. By default it ranks
+    total_amount with quartiles from a 1% rank-error sketch (exact=False)."""
     top = questions.top_outliers(_trips(spark, input_path), col, k, exact)
     write_list_report(top, col, f"{output_path}/tip_stats")
     return top

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from farelens.operators import aggregates as agg
 from farelens.operators import cleaning, rates, stats
-from farelens.operators.halving import halving_fold
 
 
-def top_taxis(trips: DataFrame, k: int = 10) -> DataFrame:
+def top_taxis_by_drivers(trips: DataFrame, k: int = 10) -> DataFrame:
     """Taxis with the most distinct drivers on paid trips: medallion, n_drivers."""
     counts = agg.drivers_per_taxi(cleaning.paid_trips(trips)).select("medallion", "n_drivers")
     return stats.top_k(counts, "n_drivers", k, ["medallion"])
@@ -46,20 +45,19 @@ def payment_share(trips: DataFrame) -> DataFrame:
     return agg.payment_share_overall(cleaning.parsed_trips(trips))
 
 
+def payment_mix(trips: DataFrame):
+    """Both payment results: (per-hour card share, overall cash and card shares)."""
+    return card_share_hourly(trips), payment_share(trips)
+
+
 def top_drivers_per_mile(trips: DataFrame, k: int = 10, agg_name: str = "mean") -> DataFrame:
     """Drivers by mean money per mile, or by its pairwise-halving fold in
     pickup order (agg_name='halving'), over parsed trips of positive distance."""
-    rows = rates.with_per_mile(cleaning.parsed_trips(trips))
-    if agg_name == "mean":
-        scores = rows.groupBy("hack_license").agg(F.avg("per_mile").alias("mean_per_mile"))
-    elif agg_name == "halving":
-        scores = halving_fold(rows, "hack_license", ["pickup_datetime"], "per_mile", "halving_per_mile")
-    else:
-        raise ValueError(f"agg_name must be 'mean' or 'halving', not {agg_name!r}")
+    scores = agg.driver_per_mile(cleaning.parsed_trips(trips), agg_name)
     return stats.top_k(scores, f"{agg_name}_per_mile", k, ["hack_license"])
 
 
-def tip_stats(trips: DataFrame) -> DataFrame:
+def tip_summary(trips: DataFrame) -> DataFrame:
     """Mean, median, q1 and q3 (interpolated) of the tip over parsed trips; one row."""
     parsed = cleaning.parsed_trips(trips)
     return parsed.agg(*stats.quartile_exprs("tip_amount")).select(

@@ -119,7 +119,7 @@ DRIVERS_PER_TAXI_SQL = TRIP_VIEWS_SQL + (
 
 def top_taxis_by_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten taxis with the most distinct drivers on paid trips."""
-    return questions.top_taxis(_trips(spark, tables_dir), TOP_K)
+    return questions.top_taxis_by_drivers(_trips(spark, tables_dir), TOP_K)
 
 
 TOP_TAXIS_BY_DRIVERS_SQL = TRIP_VIEWS_SQL + (
@@ -438,7 +438,7 @@ TIP_SHARE_BY_PAYMENT_SQL = TRIP_VIEWS_SQL + (
 
 def tip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, median and quartiles (interpolated) of the tip over parsed trips."""
-    return questions.tip_stats(_trips(spark, tables_dir))
+    return questions.tip_summary(_trips(spark, tables_dir))
 
 
 TIP_SUMMARY_SQL = TRIP_VIEWS_SQL + (
@@ -501,8 +501,7 @@ COLUMN_STATISTICS_SQL = TRIP_VIEWS_SQL + " UNION ALL ".join(
 def total_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated q1, median and q3 of total_amount within 1% rank error."""
     parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
-    q = stats.approx_quantiles(parsed, "total_amount", [0.25, 0.5, 0.75], rel_error=0.01)
-    return q.select(F.col("q_0_25").alias("q1"), F.col("q_0_5").alias("median"), F.col("q_0_75").alias("q3"))
+    return stats.approx_quartiles(parsed, "total_amount", rel_error=0.01)
 
 
 _DECILES = [round(0.1 * i, 1) for i in range(1, 10)]

@@ -73,7 +73,7 @@ def test_report_line_queries(spark, sf001):
 
 
 QUESTIONS = [
-    lambda t: questions.top_taxis(t),
+    lambda t: questions.top_taxis_by_drivers(t),
     lambda t: questions.top_drivers_per_minute(t, agg_name="sum"),
     lambda t: questions.top_drivers_per_minute(t, agg_name="mean"),
     lambda t: questions.best_hour(t),
@@ -81,7 +81,7 @@ QUESTIONS = [
     lambda t: questions.payment_share(t),
     lambda t: questions.top_drivers_per_mile(t, agg_name="mean"),
     lambda t: questions.top_drivers_per_mile(t, agg_name="halving"),
-    lambda t: questions.tip_stats(t),
+    lambda t: questions.tip_summary(t),
     lambda t: questions.top_outliers(t, exact=True),
 ]
 
@@ -104,8 +104,8 @@ def test_order_and_malformed_lines_do_not_matter(spark, i):
 
 def test_empty_input(spark):
     empty = cleaning.typed_trips(lines_frame(spark, []))
-    assert questions.top_taxis(empty).collect() == []
+    assert questions.top_taxis_by_drivers(empty).collect() == []
     assert [tuple(r) for r in questions.payment_share(empty).collect()] == [(None, None)]
-    assert [tuple(r) for r in questions.tip_stats(empty).collect()] == [(None, None, None, None)]
+    assert [tuple(r) for r in questions.tip_summary(empty).collect()] == [(None, None, None, None)]
     assert questions.top_outliers(empty, exact=True).collect() == []
     assert questions.top_drivers_per_mile(empty, agg_name="halving").collect() == []

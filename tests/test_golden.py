@@ -28,7 +28,7 @@ def test_rule_sizes(trips):
 
 
 def test_top_taxis(trips):
-    assert rows(questions.top_taxis(trips)) == [("M1", 3), ("M2", 2), ("M3", 1)]
+    assert rows(questions.top_taxis_by_drivers(trips)) == [("M1", 3), ("M2", 2), ("M3", 1)]
 
 
 def test_top_drivers_per_minute(trips):
@@ -58,7 +58,7 @@ def test_top_drivers_per_mile(trips):
 
 
 def test_tip_stats(trips):
-    assert approx_rows(questions.tip_stats(trips)) == [(4.9, 1.0, 0.0, 2.0)]
+    assert approx_rows(questions.tip_summary(trips)) == [(4.9, 1.0, 0.0, 2.0)]
 
 
 def test_outliers(trips):

@@ -18,7 +18,7 @@ def test_float_text_is_python_repr(spark, value):
 
 @pytest.mark.parametrize(
     "key",
-    ["1DF7D8D6", "a'b", 'a"b', "a'b\"c", "tab\there", "nbsp ", "back\\slash", "", " lead", "cr\r"],
+    ["1DF7D8D6", "a'b", 'a"b', "a'b\"c", "tab\there", "nbsp\u00a0", "back\\slash", "", " lead", "cr\r"],
 )
 def test_key_text_is_python_repr(spark, key):
     df = spark.createDataFrame([(key, 3)], "k string, n bigint")
