@@ -9,9 +9,9 @@ Line numbers are assigned without moving lines between tasks. Every scan task
 reads whole splits of files (bzip2 files split too), and a split's lines arrive
 in file order. One small aggregate counts the lines of each split; a window over
 those per-split counts (one row per split, not per line) turns them into each
-split's first line number; a join on the split brings that offset back to the
-lines. The per-split table grows with the number of splits, about one row per
-128 MB of input.
+split's first line number; a broadcast join on the split brings that offset
+back to the lines. The per-split table grows with the number of splits, about
+one row per 128 MB of input.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,7 +48,10 @@ def read_text_lines(spark: SparkSession, path, line_numbers: bool = True) -> Dat
     splits = splits.withColumn(
         "lines_before", F.coalesce(F.sum("n_lines").over(by_file), F.lit(0))
     ).select("file_name", "block_start", "first_row_id", "lines_before")
-    return raw.join(splits, ["file_name", "block_start"]).select(
+    # The split table has one row per input split (about 100 bytes per 128 MB
+    # of input, so some 80 MB for 100 TB): broadcasting it keeps the lines in
+    # their scan tasks, where a shuffle join would move every line.
+    return raw.join(F.broadcast(splits), ["file_name", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
         "value",
