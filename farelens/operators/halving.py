@@ -77,6 +77,15 @@ def _segments(batches):
         )
 
 
+def range_partitions(df: DataFrame, splits_per_partition: int = 4, cap: int = 100_000) -> int:
+    """Range partitions for the sort: at least spark.sql.shuffle.partitions, and
+    one per few input splits so each holds a bounded slice of the narrow rows
+    (about 200 MB from four 128 MB splits of lines) whatever the input size.
+    Counting the input's partitions plans the scan but runs no job."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, min(cap, df.rdd.getNumPartitions() // splits_per_partition))
+
+
 def halving_fold(df: DataFrame, key: str, order_by, rate: str, out: str = "halving",
                  num_partitions: int = None) -> DataFrame:
     """Per `key`, the left fold acc = (acc + r) / 2 of `rate` in `order_by`
@@ -84,7 +93,7 @@ def halving_fold(df: DataFrame, key: str, order_by, rate: str, out: str = "halvi
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     spark = df.sparkSession
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = num_partitions or range_partitions(df)
     # Rows equal in key, order and rate are interchangeable in the fold, so a
     # per-row id is a free last sort key: it lets range partitioning split even
     # a large group of identical repeated rows over several tasks.

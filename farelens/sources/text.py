@@ -18,7 +18,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path, line_numbers: bool = True) -> DataFrame:
+def split_count_bound(spark: SparkSession, scan: DataFrame) -> int:
+    """An upper bound on the splits a file scan reads, from metadata only.
+
+    Spark cuts files into splits of at most
+    min(maxPartitionBytes, max(openCostInBytes, (bytes + files * openCost) / minPartitions))
+    bytes, so a scan has at most total_bytes / split_size + n_files splits. The
+    file list and sizes stay in the JVM; only two numbers reach Python.
+    """
+    jvm = spark.sparkContext._jvm
+    to_bytes = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    n_files = len(scan._jdf.inputFiles())
+    total = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    max_part = int(to_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    open_cost = int(to_bytes(spark.conf.get("spark.sql.files.openCostInBytes")))
+    min_parts = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
+    per_core = (total + n_files * open_cost) // max(1, min_parts)
+    split = max(1, min(max_part, max(open_cost, per_core)))
+    return total // split + n_files
+
+
+def read_text_lines(spark: SparkSession, path, line_numbers: bool = True,
+                    max_broadcast_splits: int = 2_000_000) -> DataFrame:
     """Read text files at `path` (a file, folder, glob or list of them).
 
     With line_numbers=False, line_no is NULL and the files are scanned once;
@@ -29,7 +50,8 @@ def read_text_lines(spark: SparkSession, path, line_numbers: bool = True) -> Dat
         return spark.read.text(paths).select(
             F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
         )
-    raw = spark.read.text(paths).select(
+    scan = spark.read.text(paths)
+    raw = scan.select(
         F.col("value"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -48,10 +70,13 @@ def read_text_lines(spark: SparkSession, path, line_numbers: bool = True) -> Dat
     splits = splits.withColumn(
         "lines_before", F.coalesce(F.sum("n_lines").over(by_file), F.lit(0))
     ).select("file_name", "block_start", "first_row_id", "lines_before")
-    # The split table has one row per input split (about 100 bytes per 128 MB
-    # of input, so some 80 MB for 100 TB): broadcasting it keeps the lines in
-    # their scan tasks, where a shuffle join would move every line.
-    return raw.join(F.broadcast(splits), ["file_name", "block_start"]).select(
+    # The split table has one row per input split. Below `max_broadcast_splits`
+    # (checked on a bound computed before any job runs) it is broadcast, which
+    # keeps the lines in their scan tasks; beyond that the join shuffles the
+    # lines by split, where no key holds more than one split's lines.
+    if split_count_bound(spark, scan) <= max_broadcast_splits:
+        splits = F.broadcast(splits)
+    return raw.join(splits, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
         "value",
