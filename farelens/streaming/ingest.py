@@ -1,41 +1,56 @@
 """Continuous ingest of landing trip lines: typed trips and a quarantine.
 
-Two append-only streams read the same landing folder: one writes the typed
-trips of well-formed lines, the other the malformed lines with their field
-count. Each has its own checkpoint and file-sink commit log, so after any
-number of stops and restarts every line lands exactly once, in exactly one of
-the two tables, and repeated input lines stay repeated.
+One streaming query reads each landed file once. After each micro-batch it
+writes the typed trips of well-formed lines and the malformed lines (with
+their field count) to folders named by the batch id, in the trips table and
+in the quarantine table. The batch is persisted while both are written, so
+its files are read once. A replayed batch (after a failure or a restart)
+overwrites the same two folders with the same rows, so every line lands exactly
+once, in exactly one of the two tables, and repeated input lines stay repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from farelens.operators.cleaning import malformed_lines, typed_trips
 from farelens.plans.sql_common import TRIP_VIEWS_SQL
 from farelens.schema import TRIP_SCHEMA
-from farelens.streaming.feed_jobs import run_append
+from farelens.streaming.feed_jobs import AVAILABLE_NOW
 from farelens.streaming.sources import read_line_stream
 from farelens.streaming.workspace import new_run_dir
 
 
 def run_trip_lines_ingest(spark: SparkSession, lines_path: str, trips_dir: str, quarantine_dir: str,
-                          checkpoint_dir: str, max_files_per_trigger: int = None, trigger: dict = None):
-    """Start both ingest streams; returns (trips query, quarantine query)."""
+                          checkpoint_dir: str, max_files_per_trigger: int = None,
+                          trigger: dict = None) -> StreamingQuery:
+    """Start the ingest stream into the trips and quarantine tables."""
     lines = read_line_stream(spark, lines_path, max_files_per_trigger)
-    trips = run_append(typed_trips(lines), trips_dir, f"{checkpoint_dir}/trips", trigger)
-    lines_q = read_line_stream(spark, lines_path, max_files_per_trigger)
-    quarantine = run_append(malformed_lines(lines_q), quarantine_dir, f"{checkpoint_dir}/quarantine", trigger)
-    return trips, quarantine
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            typed_trips(batch).write.mode("overwrite").parquet(f"{trips_dir}/batch={batch_id}")
+            malformed_lines(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+
+
+def read_ingested(spark: SparkSession, table_dir: str, schema=TRIP_SCHEMA) -> DataFrame:
+    """The rows ingested so far into a trips or quarantine table."""
+    columns = [f.name for f in schema.fields]
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir}/batch=*").select(*columns)
 
 
 def stream_trip_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest all trip lines now landed; returns the typed trips table."""
     run = new_run_dir(spark, "stream_trip_lines_ingest")
-    queries = run_trip_lines_ingest(
+    run_trip_lines_ingest(
         spark, f"{tables_dir.rstrip('/')}/trip_lines.parquet", f"{run}/trips", f"{run}/quarantine", f"{run}/checkpoint"
-    )
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.schema(TRIP_SCHEMA).parquet(f"{run}/trips")
+    ).awaitTermination()
+    return read_ingested(spark, f"{run}/trips")
 
 
 STREAM_TRIP_LINES_INGEST_SQL = TRIP_VIEWS_SQL + "SELECT * FROM trips"

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelens.operators import cleaning
-from farelens.schema import FEED_SCHEMA
+from farelens.schema import FEED_SCHEMA, QUARANTINE_SCHEMA
 from farelens.sources import trip_lines_table
 from farelens.streaming import dedup, feed_jobs, ingest
 from farelens.streaming.sources import read_feed_stream
@@ -89,15 +89,13 @@ def test_trip_lines_ingest_across_restarts(spark, sf0001, workdir):
     schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("value", pa.string())])
     thirds = [lines[i::3] for i in range(3)]
     land(land_dir, "l1.parquet", [tuple(r) for r in thirds[0]], schema)
-    for q in ingest.run_trip_lines_ingest(spark, land_dir, trips_dir, quarantine_dir, ck, 1):
-        q.awaitTermination()
+    ingest.run_trip_lines_ingest(spark, land_dir, trips_dir, quarantine_dir, ck, 1).awaitTermination()
     land(land_dir, "l2.parquet", [tuple(r) for r in thirds[1]], schema)
     land(land_dir, "l3.parquet", [tuple(r) for r in thirds[2]], schema)
-    for q in ingest.run_trip_lines_ingest(spark, land_dir, trips_dir, quarantine_dir, ck, 1):
-        q.awaitTermination()
+    ingest.run_trip_lines_ingest(spark, land_dir, trips_dir, quarantine_dir, ck, 1).awaitTermination()
     source = trip_lines_table(spark, sf0001)
-    got_trips = spark.read.parquet(trips_dir)
-    got_quarantine = spark.read.parquet(quarantine_dir)
+    got_trips = ingest.read_ingested(spark, trips_dir)
+    got_quarantine = ingest.read_ingested(spark, quarantine_dir, QUARANTINE_SCHEMA)
     assert got_trips.count() + got_quarantine.count() == len(lines)
     assert_same_rows(got_trips.collect(), [tuple(r) for r in cleaning.typed_trips(source).collect()])
     assert_same_rows(got_quarantine.collect(), [tuple(r) for r in cleaning.malformed_lines(source).collect()])
