@@ -1,8 +1,8 @@
 """Column expressions shared by the operators."""
 
 from farelens.functions.parsing import (
-    HOUR_PATTERN,
     NUMBER_PATTERN,
+    PICKUP_HOUR_PATTERN,
     field_count,
     is_cash,
     parse_number,
@@ -12,8 +12,8 @@ from farelens.functions.parsing import (
 )
 
 __all__ = [
-    "HOUR_PATTERN",
     "NUMBER_PATTERN",
+    "PICKUP_HOUR_PATTERN",
     "field_count",
     "is_cash",
     "parse_number",

@@ -18,9 +18,6 @@ _WS = r"[ \t\n\x0B\f\r]"
 # number.
 NUMBER_PATTERN = rf"^{_WS}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*$"
 
-# An hour token: an optionally signed run of ASCII digits, perhaps padded.
-HOUR_PATTERN = rf"^{_WS}*([+-]?[0-9]+){_WS}*$"
-
 # The hour inside a whole pickup stamp: the first space, padding, a
 # non-negative integer (or a signed zero), padding, then a colon, a space or
 # the end of the text.

@@ -16,7 +16,7 @@ from farelens.operators.cleaning import RULES, split_fields, trip_columns
 from farelens.schema import N_TRIP_FIELDS, NUMERIC_FIELDS, TRIP_FIELDS
 
 
-def _unpivot(wide: DataFrame, names, label: str, value_cols) -> DataFrame:
+def unpivot(wide: DataFrame, names, label: str, value_cols) -> DataFrame:
     """One row per name from a one-row frame with columns `<name>__<value>`."""
     return reduce(
         DataFrame.unionByName,
@@ -46,7 +46,7 @@ def cleaning_rule_counts(lines: DataFrame) -> DataFrame:
     )
     for name in rules:
         counts = counts.withColumn(f"{name}__dropped", F.col("_n") - F.col(f"{name}__kept"))
-    return _unpivot(counts, list(rules), "rule", ["kept", "dropped"])
+    return unpivot(counts, list(rules), "rule", ["kept", "dropped"])
 
 
 def numeric_field_defects(lines: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def numeric_field_defects(lines: DataFrame) -> DataFrame:
         aggs.append(F.count_if(piece == F.lit("")).alias(f"{name}__n_empty"))
         aggs.append(F.count_if((piece != F.lit("")) & ~number).alias(f"{name}__n_not_number"))
     wide = split.agg(*aggs)
-    return _unpivot(wide, NUMERIC_FIELDS, "field", ["n_empty", "n_not_number"])
+    return unpivot(wide, NUMERIC_FIELDS, "field", ["n_empty", "n_not_number"])
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:

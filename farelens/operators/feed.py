@@ -5,13 +5,11 @@ feed rules treat both as failing, and Spark's comparisons treat NaN as larger
 than every number, so each rule tests for NaN explicitly.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.functions import is_cash
+from farelens.operators.audit import unpivot
 from farelens.schema import TRIP_FIELDS
 
 
@@ -107,13 +105,5 @@ def quality_profile(feed: DataFrame) -> DataFrame:
             (F.count_if(c == 0) if numeric else zero).alias(f"{name}__n_zero"),
             (F.count_if(c == F.lit("")) if isinstance(dt, T.StringType) else zero).alias(f"{name}__n_empty"),
         ]
-    wide = feed.agg(*aggs)
-    values = ["n_null", "n_nan", "n_negative", "n_zero", "n_empty"]
-    return reduce(
-        DataFrame.unionByName,
-        [wide.select(F.lit(n).alias("column_name"), *[F.col(f"{n}__{v}").alias(v) for v in values]) for n in TRIP_FIELDS],
-    )
-
+    return unpivot(feed.agg(*aggs), TRIP_FIELDS, "column_name", ["n_null", "n_nan", "n_negative", "n_zero", "n_empty"])
 
-def feed_card_flag(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("is_cash", is_cash("payment_type"))

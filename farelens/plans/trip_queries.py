@@ -14,7 +14,7 @@ the tests.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions import is_cash, pickup_date_text, round_half_even_2
+from farelens.functions import is_cash, pickup_date_text
 from farelens.operators import aggregates as agg
 from farelens.operators import audit, cleaning, rates, stats
 from farelens.operators.halving import halving_fold
@@ -488,7 +488,7 @@ def column_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
         aggs.append(F.count(c).alias(f"{c}__n"))
         aggs += stats.quartile_exprs(c, prefix=f"{c}__")
     wide = parsed.agg(*aggs)
-    return audit._unpivot(wide, AMOUNT_FIELDS, "column_name", ["n", "mean", "q1", "median", "q3"])
+    return audit.unpivot(wide, AMOUNT_FIELDS, "column_name", ["n", "mean", "q1", "median", "q3"])
 
 
 COLUMN_STATISTICS_SQL = TRIP_VIEWS_SQL + " UNION ALL ".join(

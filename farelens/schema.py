@@ -69,8 +69,6 @@ TRIP_SCHEMA = T.StructType(
     ]
 )
 
-TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
-
 # Quarantined lines: the raw line and its field count.
 QUARANTINE_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("n_fields", T.IntegerType(), True)])
 
