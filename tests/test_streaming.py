@@ -168,3 +168,23 @@ def test_stream_tip_quantiles_within_rank_error(spark, sf001):
         lo = tips.index(v) + 1
         hi = n - tips[::-1].index(v)
         assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_watermarked_windows_over_the_feed(spark, sf001):
+    """One micro-batch: every window ending by (latest pickup - 3 hours) is
+    closed and complete; later windows are still open."""
+    got = {r.window_start: (r.n_trips, r.revenue) for r in
+           feed_jobs.stream_pickup_hour_windows_watermarked(spark, sf001).collect()}
+    rows = [r for r in spark.read.parquet(os.path.join(sf001, "trip_feed.parquet")).collect()
+            if r.pickup_datetime is not None]
+    watermark = max(r.pickup_datetime for r in rows) - dt.timedelta(hours=3)
+    want = {}
+    for r in rows:
+        start = r.pickup_datetime.replace(minute=0, second=0, microsecond=0)
+        if start + dt.timedelta(hours=1) <= watermark:
+            n, rev = want.get(start, (0, 0.0))
+            ok = r.total_amount is not None and not math.isnan(r.total_amount)
+            want[start] = (n + 1, rev + (r.total_amount if ok else 0.0))
+    assert set(got) == set(want)
+    for k, (n, rev) in want.items():
+        assert got[k][0] == n and math.isclose(got[k][1], rev, rel_tol=1e-9, abs_tol=1e-9)
