@@ -5,25 +5,30 @@
   payment_types  payment codes and their labels
 
 Reads are lazy, so Catalyst prunes columns and pushes filters into the scan.
+The three trip tables are read with their declared schemas, so no file footer
+is read to infer one and a file with other column types fails clearly.
 """
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelens.schema import FEED_SCHEMA, LINE_SCHEMA, PAYMENT_TYPES_SCHEMA
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
     """Read table `name` from `tables_dir` (a folder holding name.parquet)."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def trip_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trip_lines")
+    return read_table(spark, tables_dir, "trip_lines", LINE_SCHEMA)
 
 
 def trip_feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trip_feed")
+    return read_table(spark, tables_dir, "trip_feed", FEED_SCHEMA)
 
 
 def payment_types_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "payment_types")
+    return read_table(spark, tables_dir, "payment_types", PAYMENT_TYPES_SCHEMA)
