@@ -32,6 +32,7 @@ FEED_TIP_SUMMARY_SQL = FEED_VIEWS_SQL + (
 
 
 def feed_top_drivers_per_mile_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten drivers with the highest mean money per mile over the typed feed."""
     rows = feed_ops.feed_per_mile_rows(trip_feed_table(spark, tables_dir))
     means = rows.groupBy("hack_license").agg(F.avg("per_mile").alias("mean_per_mile"))
     return stats.top_k(means, "mean_per_mile", TOP_K, ["hack_license"])
@@ -46,6 +47,7 @@ FEED_TOP_DRIVERS_PER_MILE_MEAN_SQL = FEED_VIEWS_SQL + (
 
 
 def feed_top_total_outliers_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten largest IQR outliers of total_amount over the typed feed, exact quartiles."""
     rows = feed_ops.feed_parsed(trip_feed_table(spark, tables_dir)).select("total_amount")
     fences = stats.iqr_fences(rows, "total_amount", exact=True)
     out = stats.iqr_outliers(rows, "total_amount", fences).select("total_amount")
@@ -72,6 +74,7 @@ FEED_LATE_ROWS_SQL = (
 
 
 def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trip column of the feed: NULLs, NaNs, negatives, zeros and empty strings, for monitoring."""
     return feed_ops.quality_profile(trip_feed_table(spark, tables_dir))
 
 

@@ -60,6 +60,7 @@ def tip_summary_lines(summary: DataFrame) -> DataFrame:
 
 
 def tip_summary_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four saved tip-statistics lines: Mean Tip, Median Tip, Q1 and Q3."""
     return tip_summary_lines(tq.tip_summary(spark, tables_dir))
 
 
@@ -76,4 +77,5 @@ def outlier_list_line(top: DataFrame, col: str, label: str = "Top 10 Outliers")
 
 
 def outlier_report_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved 'Top 10 Outliers: [...]' line of the exact total_amount outliers."""
     return outlier_list_line(tq.top_total_outliers_exact(spark, tables_dir), "total_amount")

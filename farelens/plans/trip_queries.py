@@ -57,6 +57,7 @@ MALFORMED_TRIP_LINES_SQL = (
 
 
 def paid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips passing the paid rule (duration > 60 s, distance, fare and total > 0), for the taxi and per-minute rankings."""
     return cleaning.paid_trips(_trips(spark, tables_dir))
 
 
@@ -64,6 +65,7 @@ PAID_TRIPS_SQL = TRIP_VIEWS_SQL + "SELECT * FROM paid"
 
 
 def moving_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips passing the moving rule (distance > 0, surcharge >= 0), for the best-hour question."""
     return cleaning.moving_trips(_trips(spark, tables_dir))
 
 
@@ -71,6 +73,7 @@ MOVING_TRIPS_SQL = TRIP_VIEWS_SQL + "SELECT * FROM moving"
 
 
 def parsed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips whose distance, surcharge, tip and total are numbers, for payment, per-mile and tip questions."""
     return cleaning.parsed_trips(_trips(spark, tables_dir))
 
 
@@ -86,6 +89,7 @@ PICKUP_HOURS_SQL = TRIP_VIEWS_SQL + "SELECT file_name, line_no, pickup_hour FROM
 
 
 def trip_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed trip: money per minute, money per mile, surcharge per mile and the cash flag."""
     return rates.trip_rates(_trips(spark, tables_dir))
 
 
@@ -102,6 +106,7 @@ TRIP_RATES_SQL = TRIP_VIEWS_SQL + (
 
 
 def taxi_driver_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (taxi, driver) pairs seen on paid trips, keys compared exactly."""
     return agg.taxi_driver_pairs(cleaning.paid_trips(_trips(spark, tables_dir)))
 
 
@@ -109,6 +114,7 @@ TAXI_DRIVER_PAIRS_SQL = TRIP_VIEWS_SQL + "SELECT DISTINCT medallion, hack_licens
 
 
 def drivers_per_taxi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every taxi's exact distinct drivers and paid-trip rows, not only the top ten."""
     return agg.drivers_per_taxi(cleaning.paid_trips(_trips(spark, tables_dir)))
 
 
@@ -149,6 +155,7 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def busiest_taxis_by_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten taxis with the most paid trips, repeats counted."""
     counts = agg.trips_per_taxi(cleaning.paid_trips(_trips(spark, tables_dir)))
     return stats.top_k(counts, "n_trips", TOP_K, ["medallion"])
 
@@ -159,6 +166,7 @@ BUSIEST_TAXIS_BY_TRIPS_SQL = TRIP_VIEWS_SQL + (
 
 
 def top_drivers_by_taxis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten drivers who drove the most distinct taxis on paid trips."""
     counts = agg.taxis_per_driver(cleaning.paid_trips(_trips(spark, tables_dir)))
     return stats.top_k(counts, "n_taxis", TOP_K, ["hack_license"])
 
@@ -169,6 +177,7 @@ TOP_DRIVERS_BY_TAXIS_SQL = TRIP_VIEWS_SQL + (
 
 
 def driver_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every driver's count, sum and mean of per-trip money per minute on paid trips."""
     return agg.driver_per_minute(cleaning.paid_trips(_trips(spark, tables_dir)))
 
 
@@ -233,6 +242,7 @@ DRIVER_PER_MILE_SQL = TRIP_VIEWS_SQL + (
 
 
 def top_drivers_per_mile_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten drivers with the highest mean money per mile over parsed trips of positive distance."""
     return questions.top_drivers_per_mile(_trips(spark, tables_dir), TOP_K, "mean")
 
 
@@ -243,6 +253,7 @@ TOP_DRIVERS_PER_MILE_MEAN_SQL = TRIP_VIEWS_SQL + (
 
 
 def top_drivers_per_mile_halving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten drivers ranked by the pairwise-halving fold of money per mile in pickup-text order."""
     return questions.top_drivers_per_mile(_trips(spark, tables_dir), TOP_K, "halving")
 
 
@@ -304,6 +315,7 @@ TAXI_SCORECARD_SQL = TRIP_VIEWS_SQL + (
 
 
 def hourly_surcharge_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup hour of moving trips: trips and mean surcharge per mile (a mean of ratios)."""
     return questions.hourly_surcharge(_trips(spark, tables_dir))
 
 
@@ -325,6 +337,7 @@ BEST_HOUR_SURCHARGE_PER_MILE_SQL = TRIP_VIEWS_SQL + (
 
 
 def card_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup hour of parsed trips: percentage not paid in cash, two decimals half-to-even."""
     return questions.card_share_hourly(_trips(spark, tables_dir))
 
 
@@ -337,6 +350,7 @@ CARD_SHARE_BY_HOUR_SQL = TRIP_VIEWS_SQL + (
 
 
 def payment_share_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cash and card percentages of all parsed trips, including those without a readable hour."""
     return questions.payment_share(_trips(spark, tables_dir))
 
 
@@ -448,6 +462,7 @@ TIP_SUMMARY_SQL = TRIP_VIEWS_SQL + (
 
 
 def tip_summary_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tip mean, median and quartiles separately for cash and card trips."""
     parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
     return parsed.groupBy(is_cash("payment_type").alias("is_cash")).agg(
         F.count(F.lit(1)).alias("n"), *stats.quartile_exprs("tip_amount")
@@ -462,6 +477,7 @@ TIP_SUMMARY_BY_PAYMENT_SQL = TRIP_VIEWS_SQL + (
 
 
 def tip_summary_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tip mean, median and quartiles for each pickup hour."""
     parsed = rates.with_pickup_hour(cleaning.parsed_trips(_trips(spark, tables_dir)))
     return parsed.groupBy("pickup_hour").agg(
         F.count(F.lit(1)).alias("n"), *stats.quartile_exprs("tip_amount")
@@ -538,10 +554,12 @@ IQR_FENCES_SQL = TRIP_VIEWS_SQL + _fences_sql("total_amount") + " UNION ALL " +
 
 
 def total_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed trip whose total_amount lies strictly outside the exact 1.5 IQR fences, with its side."""
     return questions.outliers(_trips(spark, tables_dir), "total_amount", exact=True)
 
 
 def tip_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed trip whose tip_amount lies strictly outside the exact 1.5 IQR fences, with its side."""
     return questions.outliers(_trips(spark, tables_dir), "tip_amount", exact=True)
 
 
@@ -562,6 +580,7 @@ def _top_outliers(spark: SparkSession, tables_dir: str, col: str, exact: bool) -
 
 
 def top_total_outliers_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten largest IQR outliers of total_amount, with exact discrete quartiles."""
     return _top_outliers(spark, tables_dir, "total_amount", exact=True)
 
 
@@ -571,6 +590,7 @@ def top_total_outliers_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def top_tip_outliers_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten largest IQR outliers of tip_amount, with exact discrete quartiles."""
     return _top_outliers(spark, tables_dir, "tip_amount", exact=True)
 
 
@@ -590,6 +610,7 @@ TOP_TIP_OUTLIERS_EXACT_SQL = _top_outliers_sql("tip_amount")
 
 
 def cleaning_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines kept and dropped by each cleaning rule, as a validation report."""
     return audit.cleaning_rule_counts(_lines(spark, tables_dir))
 
 
@@ -604,10 +625,12 @@ CLEANING_RULE_COUNTS_SQL = TRIP_VIEWS_SQL + (
 
 
 def numeric_field_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric field of well-formed lines: empty fields and texts that are not numbers."""
     return audit.numeric_field_defects(_lines(spark, tables_dir))
 
 
 def duplicate_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed line texts held by two or more rows, with row and file counts."""
     return audit.duplicate_lines(_lines(spark, tables_dir))
 
 
@@ -618,6 +641,7 @@ DUPLICATE_TRIP_LINES_SQL = (
 
 
 def unknown_payment_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment texts of well-formed lines that are no known code, with their line counts."""
     return audit.unknown_payment_codes(_lines(spark, tables_dir), payment_types_table(spark, tables_dir))
 
 
@@ -630,6 +654,7 @@ UNKNOWN_PAYMENT_CODES_SQL = (
 
 
 def file_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows, well-formed rows, largest line number and re-landed positions."""
     return audit.file_line_audit(_lines(spark, tables_dir))
 
 
@@ -642,6 +667,7 @@ FILE_LINE_AUDIT_SQL = (
 
 
 def pickup_hour_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of typed trips whose pickup hour cannot be read, with the verbatim stamp."""
     return audit.pickup_hour_defects(_trips(spark, tables_dir))
 
 

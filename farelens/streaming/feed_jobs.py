@@ -190,30 +190,36 @@ def stream_card_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_payment_share_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running overall cash and card percentages over the feed."""
     return _run_to_end(spark, "stream_payment_share_overall", _feed(tables_dir), payment_share_state,
                        payment_share_finish)
 
 
 def stream_hourly_surcharge_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running mean surcharge per mile per pickup hour of day over moving feed rows."""
     return _run_to_end(spark, "stream_hourly_surcharge_per_mile", _feed(tables_dir), hourly_surcharge_state,
                        lambda s: s)
 
 
 def stream_top_taxis_by_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running top ten taxis by distinct drivers on paid feed rows."""
     return _run_to_end(spark, "stream_top_taxis_by_drivers", _feed(tables_dir), top_taxis_state, top_taxis_finish)
 
 
 def stream_driver_per_minute_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running top ten drivers by summed money per minute on paid feed rows."""
     return _run_to_end(spark, "stream_driver_per_minute_sum", _feed(tables_dir), driver_per_minute_state,
                        driver_per_minute_finish)
 
 
 def stream_tip_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running tip count, mean and estimated quartiles (1% rank error) over the feed."""
     return _run_to_end(spark, "stream_tip_quantiles_approx", _feed(tables_dir), tip_quantiles_state,
                        tip_quantiles_finish)
 
 
 def stream_pickup_hour_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per calendar hour of pickup, late arrivals included."""
     return _run_to_end(spark, "stream_pickup_hour_windows", _feed(tables_dir), pickup_window_state,
                        pickup_window_finish)
 
