@@ -15,9 +15,10 @@ the trip columns, entirely on the JVM:
 
 Batches arrive in feed order, so the first batch holding a trip holds its
 first delivery, and its min_by is final from then on. After each batch the
-trips whose first batch it was are written to their own folder named by the
-batch id; a replayed batch rewrites the same folder with the same rows, so
-output rows are never lost or repeated across restarts. The state holds one
+trips whose first batch it was are written as that batch's rows of a
+batch-stamped table (results.py): a replayed batch writes the same rows again
+under a new run token and readers take one copy, so output rows are never lost
+or repeated across restarts. The state holds one
 row per distinct trip, spread over the state store partitions by the trip key.
 """
 
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelens.schema import FEED_SCHEMA, TRIP_FIELDS
 from farelens.streaming.feed_jobs import AVAILABLE_NOW
+from farelens.streaming.results import new_run_token, read_batches, write_batch
 from farelens.streaming.sources import read_feed_stream
 from farelens.streaming.workspace import new_run_dir
 
@@ -53,9 +55,10 @@ def run_feed_dedup(spark: SparkSession, feed_path: str, output_dir: str, checkpo
                    max_files_per_trigger: int = None, trigger: dict = None) -> StreamingQuery:
     """Start the de-duplication job, adding first deliveries under `output_dir`."""
     state = first_delivery_state(read_feed_stream(spark, feed_path, max_files_per_trigger))
+    run_token = new_run_token()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new_first_deliveries(batch).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        write_batch(new_first_deliveries(batch), output_dir, batch_id, run_token)
 
     writer = state.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
@@ -63,7 +66,7 @@ def run_feed_dedup(spark: SparkSession, feed_path: str, output_dir: str, checkpo
 
 def read_first_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
     """The de-duplicated feed written so far."""
-    return spark.read.schema(FEED_SCHEMA).option("basePath", output_dir).parquet(f"{output_dir}/batch=*").select(*_COLUMNS)
+    return read_batches(spark, output_dir, FEED_SCHEMA)
 
 
 def stream_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

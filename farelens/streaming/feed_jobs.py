@@ -10,8 +10,8 @@ Each job is three parts:
 
 The aggregate state is keyed (hour, driver, taxi, window), so it grows with
 the number of keys, not rows, and is spread over the state store partitions.
-The complete result is rewritten after each batch (overwrite is idempotent,
-so a replayed batch rewrites the same rows).
+The complete result is added as a snapshot after each batch; a replayed batch
+adds an identical snapshot under a new run token, and readers take one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from farelens.operators import stats
 from farelens.operators.aggregates import card_pct
 from farelens.plans.sql_common import FEED_VIEWS_SQL, round2_sql
 from farelens.schema import FEED_SCHEMA
-from farelens.streaming.results import read_result
+from farelens.streaming.results import new_run_token, read_result, write_batch
 from farelens.streaming.sources import read_feed_stream
 from farelens.streaming.workspace import new_run_dir
 
@@ -153,11 +153,12 @@ def _trigger(writer, trigger):
 
 def run_running_aggregate(state: DataFrame, finish, output_dir: str, checkpoint_dir: str,
                           trigger: dict = None) -> StreamingQuery:
-    """Start a complete-mode aggregate whose finished result replaces
-    `output_dir` (Parquet) after every micro-batch."""
+    """Start a complete-mode aggregate that adds its finished result as a new
+    snapshot of `output_dir` after every micro-batch (see results.py)."""
+    run_token = new_run_token()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(output_dir)
+        write_batch(finish(batch), output_dir, batch_id, run_token)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, trigger).start()

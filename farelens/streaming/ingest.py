@@ -2,10 +2,10 @@
 
 One streaming query reads each landed file once. After each micro-batch it
 writes the typed trips of well-formed lines and the malformed lines (with
-their field count) to folders named by the batch id, in the trips table and
-in the quarantine table. The batch is persisted while both are written, so
-its files are read once. A replayed batch (after a failure or a restart)
-overwrites the same two folders with the same rows, so every line lands exactly
+their field count) as that batch's rows of two batch-stamped tables
+(results.py). The batch is persisted while both are written, so its files are
+read once. A replayed batch (after a failure or a restart) writes the same rows
+under a new run token and readers take one copy, so every line lands exactly
 once, in exactly one of the two tables, and repeated input lines stay repeated.
 """
 
@@ -16,6 +16,7 @@ from farelens.operators.cleaning import malformed_lines, typed_trips
 from farelens.plans.sql_common import TRIP_VIEWS_SQL
 from farelens.schema import TRIP_SCHEMA
 from farelens.streaming.feed_jobs import AVAILABLE_NOW
+from farelens.streaming.results import new_run_token, read_batches, write_batch
 from farelens.streaming.sources import read_line_stream
 from farelens.streaming.workspace import new_run_dir
 
@@ -25,12 +26,13 @@ def run_trip_lines_ingest(spark: SparkSession, lines_path: str, trips_dir: str,
                           trigger: dict = None) -> StreamingQuery:
     """Start the ingest stream into the trips and quarantine tables."""
     lines = read_line_stream(spark, lines_path, max_files_per_trigger)
+    run_token = new_run_token()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            typed_trips(batch).write.mode("overwrite").parquet(f"{trips_dir}/batch={batch_id}")
-            malformed_lines(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+            write_batch(typed_trips(batch), trips_dir, batch_id, run_token)
+            write_batch(malformed_lines(batch), quarantine_dir, batch_id, run_token)
         finally:
             batch.unpersist()
 
@@ -40,8 +42,7 @@ def run_trip_lines_ingest(spark: SparkSession, lines_path: str, trips_dir: str,
 
 def read_ingested(spark: SparkSession, table_dir: str, schema=TRIP_SCHEMA) -> DataFrame:
     """The rows ingested so far into a trips or quarantine table."""
-    columns = [f.name for f in schema.fields]
-    return spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir}/batch=*").select(*columns)
+    return read_batches(spark, table_dir, schema)
 
 
 def stream_trip_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

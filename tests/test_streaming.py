@@ -18,6 +18,7 @@ from farelens.operators import cleaning
 from farelens.schema import FEED_SCHEMA, QUARANTINE_SCHEMA
 from farelens.sources import trip_lines_table
 from farelens.streaming import dedup, feed_jobs, ingest
+from farelens.streaming.results import read_batches, read_result, write_batch
 from farelens.streaming.sources import read_feed_stream
 from tests.helpers import assert_same_rows
 
@@ -114,7 +115,7 @@ def test_running_aggregate_resumes(spark, workdir):
     run()
     land(land_dir, "f2.parquet", second)
     run()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in read_result(spark, out, spark.createDataFrame([], "pickup_hour int, card_pct double")).collect())
     batch = feed_jobs.card_share_finish(feed_jobs.card_share_state(spark.read.schema(FEED_SCHEMA).parquet(land_dir)))
     assert got == sorted(tuple(r) for r in batch.collect())
 
@@ -188,3 +189,20 @@ def test_watermarked_windows_over_the_feed(spark, sf001):
     assert set(got) == set(want)
     for k, (n, rev) in want.items():
         assert got[k][0] == n and math.isclose(got[k][1], rev, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_batch_tables_read_one_committed_copy(spark, workdir):
+    table = os.path.join(workdir, "table")
+    schema = "k string, v long"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    again = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    write_batch(first, table, 0, "run1")
+    write_batch(again, table, 0, "run2")  # a replay of batch 0 after a restart
+    write_batch(spark.createDataFrame([("c", 3)], schema), table, 1, "run2")
+    # A write that never committed (no marker) is not read.
+    spark.createDataFrame([("zzz", 9)], schema).write.parquet(os.path.join(table, "batch=2", "run=run3"))
+    rows = sorted(tuple(r) for r in read_batches(spark, table, first.schema).collect())
+    assert rows == [("a", 1), ("b", 2), ("c", 3)]
+    latest = sorted(tuple(r) for r in read_batches(spark, table, first.schema, latest_only=True).collect())
+    assert latest == [("c", 3)]
+    assert read_batches(spark, os.path.join(workdir, "missing"), first.schema).collect() == []
