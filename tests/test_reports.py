@@ -16,6 +16,7 @@ def test_float_text_is_python_repr(spark, value):
     assert got == f"('k', {value!r})"
 
 
+# Made-up keys, including ones with quotes, control characters and a no-break space.
 @pytest.mark.parametrize(
     "key",
     ["1DF7D8D6", "a'b", 'a"b', "a'b\"c", "tab\there", "nbsp\u00a0", "back\\slash", "", " lead", "cr\r"],
