@@ -6,8 +6,6 @@ unreadable pickup stamps. Each is one scan with partial aggregation; none of
 them collects rows to the driver.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +15,16 @@ from farelens.schema import N_TRIP_FIELDS, NUMERIC_FIELDS, TRIP_FIELDS
 
 
 def unpivot(wide: DataFrame, names, label: str, value_cols) -> DataFrame:
-    """One row per name from a one-row frame with columns `<name>__<value>`."""
-    return reduce(
-        DataFrame.unionByName,
-        [
-            wide.select(F.lit(name).alias(label), *[F.col(f"{name}__{v}").alias(v) for v in value_cols])
-            for name in names
-        ],
-    )
+    """One row per name from a one-row frame with columns `<name>__<value>`.
+
+    A single inline(array(struct, ...)) over the one aggregate row: the
+    aggregate (and its scan) runs once, whatever the number of names.
+    """
+    items = [
+        F.struct(F.lit(name).alias(label), *[F.col(f"{name}__{v}").alias(v) for v in value_cols])
+        for name in names
+    ]
+    return wide.select(F.inline(F.array(*items)))
 
 
 def cleaning_rule_counts(lines: DataFrame) -> DataFrame:

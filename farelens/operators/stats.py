@@ -71,6 +71,24 @@ def quantile_name(p: float) -> str:
     return "q_" + f"{p:g}".replace(".", "_")
 
 
+def discrete_quartile_exprs(col: str, prefix: str = "") -> list:
+    """q1 and q3 of a column as the smallest values with at least 1/4 and 3/4
+    of the values at or below them (aggregate expressions)."""
+    return [
+        F.expr(f"percentile_disc(0.25) WITHIN GROUP (ORDER BY `{col}`)").alias(f"{prefix}q1"),
+        F.expr(f"percentile_disc(0.75) WITHIN GROUP (ORDER BY `{col}`)").alias(f"{prefix}q3"),
+    ]
+
+
+def fence_exprs(prefix: str = "", factor: float = 1.5) -> list:
+    """lower_fence and upper_fence from columns <prefix>q1 and <prefix>q3."""
+    q1, q3 = F.col(f"{prefix}q1"), F.col(f"{prefix}q3")
+    return [
+        (q1 - F.lit(factor) * (q3 - q1)).alias(f"{prefix}lower_fence"),
+        (q3 + F.lit(factor) * (q3 - q1)).alias(f"{prefix}upper_fence"),
+    ]
+
+
 def iqr_fences(df: DataFrame, col: str, factor: float = 1.5, exact: bool = True,
                rel_error: float = 0.01) -> DataFrame:
     """q1, q3 and the fences q1 - f*IQR and q3 + f*IQR of a column; one row.
@@ -81,21 +99,12 @@ def iqr_fences(df: DataFrame, col: str, factor: float = 1.5, exact: bool = True,
     """
     c = F.col(col)
     if exact:
-        q = df.agg(
-            F.expr(f"percentile_disc(0.25) WITHIN GROUP (ORDER BY `{col}`)").alias("q1"),
-            F.expr(f"percentile_disc(0.75) WITHIN GROUP (ORDER BY `{col}`)").alias("q3"),
-        )
+        q = df.agg(*discrete_quartile_exprs(col))
     else:
         q = df.agg(F.percentile_approx(c, [0.25, 0.75], accuracy_for(rel_error)).alias("_q")).select(
             F.get(F.col("_q"), 0).alias("q1"), F.get(F.col("_q"), 1).alias("q3")
         )
-    iqr = F.col("q3") - F.col("q1")
-    return q.select(
-        "q1",
-        "q3",
-        (F.col("q1") - F.lit(factor) * iqr).alias("lower_fence"),
-        (F.col("q3") + F.lit(factor) * iqr).alias("upper_fence"),
-    )
+    return q.select("q1", "q3", *fence_exprs(factor=factor))
 
 
 def iqr_outliers(df: DataFrame, col: str, fences: DataFrame) -> DataFrame:

@@ -536,11 +536,10 @@ def approx_tip_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact discrete quartiles and 1.5 IQR fences of total_amount and tip_amount."""
     parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
-    parts = []
-    for c in ("total_amount", "tip_amount"):
-        f = stats.iqr_fences(parsed, c, exact=True)
-        parts.append(f.select(F.lit(c).alias("column_name"), "q1", "q3", "lower_fence", "upper_fence"))
-    return parts[0].unionByName(parts[1])
+    cols = ("total_amount", "tip_amount")
+    quartiles = parsed.agg(*[e for c in cols for e in stats.discrete_quartile_exprs(c, prefix=f"{c}__")])
+    wide = quartiles.select("*", *[e for c in cols for e in stats.fence_exprs(prefix=f"{c}__")])
+    return audit.unpivot(wide, cols, "column_name", ["q1", "q3", "lower_fence", "upper_fence"])
 
 
 def _fences_sql(c: str) -> str:

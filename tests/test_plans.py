@@ -68,3 +68,13 @@ def test_halving_has_no_per_driver_window(spark, sf0001):
     plan = plan_text(trip_queries.top_drivers_per_mile_halving(spark, sf0001))
     assert "rangepartitioning" in plan
     assert "MapInPandas" in plan
+
+
+@pytest.mark.parametrize(
+    "module, name",
+    [(trip_queries, "column_statistics"), (trip_queries, "cleaning_rule_counts"), (trip_queries, "numeric_field_defects"),
+     (trip_queries, "iqr_fences"), (feed_queries, "feed_quality_profile"), (trip_queries, "driver_scorecard")],
+)
+def test_reports_scan_once(spark, sf0001, module, name):
+    plan = plan_text(getattr(module, name)(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
