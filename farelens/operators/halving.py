@@ -45,6 +45,7 @@ _SEGMENT_SCHEMA = T.StructType(
         T.StructField("c", T.LongType(), False),
         T.StructField("s", T.DoubleType(), False),
         T.StructField("first", T.DoubleType(), False),
+        T.StructField("total", T.DoubleType(), False),
     ]
 )
 
@@ -73,6 +74,7 @@ def _segments(batches):
                 "c": (ends - starts).astype(np.int64),
                 "s": np.add.reduceat(weighted, starts),
                 "first": rates[starts],
+                "total": np.add.reduceat(rates, starts),
             }
         )
 
@@ -87,9 +89,10 @@ def range_partitions(df: DataFrame, splits_per_partition: int = 4, cap: int = 10
 
 
 def halving_fold(df: DataFrame, key: str, order_by, rate: str, out: str = "halving",
-                 num_partitions: int = None) -> DataFrame:
+                 num_partitions: int = None, with_mean: bool = False) -> DataFrame:
     """Per `key`, the left fold acc = (acc + r) / 2 of `rate` in `order_by`
-    order (ties broken by the rate). Returns key and `out`.
+    order (ties broken by the rate). Returns key and `out`; with_mean=True also
+    returns n_rows and mean_<rate> from the same pass.
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     spark = df.sparkSession
@@ -112,8 +115,12 @@ def halving_fold(df: DataFrame, key: str, order_by, rate: str, out: str = "halvi
         F.sum(F.col("s") * F.pow(F.lit(0.5), F.col("after"))).alias("_body"),
         F.sum("c").alias("_n"),
         F.min_by("first", F.struct("part", "batch")).alias("_first"),
+        F.sum("total").alias("_total"),
     )
-    return folded.select(
+    result = [
         F.col("key").alias(key),
         (F.col("_body") + F.col("_first") * F.pow(F.lit(0.5), F.col("_n"))).alias(out),
-    )
+    ]
+    if with_mean:
+        result += [F.col("_n").alias("n_rows"), (F.col("_total") / F.col("_n")).alias(f"mean_{rate}")]
+    return folded.select(*result)

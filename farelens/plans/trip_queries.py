@@ -226,9 +226,9 @@ TOP_DRIVERS_PER_MINUTE_BY_HOUR_SQL = TRIP_VIEWS_SQL + (
 def driver_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver: trips, mean money per mile and its pairwise-halving fold."""
     rows = rates.with_per_mile(cleaning.parsed_trips(_trips(spark, tables_dir)))
-    means = agg.driver_per_mile_mean(rows)
-    folds = halving_fold(rows, "hack_license", ["pickup_datetime"], "per_mile", "halving_per_mile")
-    return means.join(folds, "hack_license").select("hack_license", "n_trips", "mean_per_mile", "halving_per_mile")
+    # One pass: the fold's segments also carry each run's count and rate sum.
+    folds = halving_fold(rows, "hack_license", ["pickup_datetime"], "per_mile", "halving_per_mile", with_mean=True)
+    return folds.select("hack_license", F.col("n_rows").alias("n_trips"), "mean_per_mile", "halving_per_mile")
 
 
 _HALVING_SQL = (
