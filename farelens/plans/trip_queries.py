@@ -336,6 +336,26 @@ BEST_HOUR_SURCHARGE_PER_MILE_SQL = TRIP_VIEWS_SQL + (
 )
 
 
+def hourly_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup hour of paid trips: trips, mean per-trip speed in miles per
+    hour, and total miles over total hours driven. Traffic speed is the other
+    half of the best-hour question: fast hours earn more per minute."""
+    paid = rates.with_pickup_hour(cleaning.paid_trips(_trips(spark, tables_dir)))
+    hours = F.col("trip_time_in_secs") / F.lit(3600.0)
+    return paid.groupBy("pickup_hour").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.avg(F.col("trip_distance") / hours).alias("mean_mph"),
+        (F.sum("trip_distance") / F.sum(hours)).alias("overall_mph"),
+    )
+
+
+HOURLY_SPEED_PROFILE_SQL = TRIP_VIEWS_SQL + (
+    "SELECT pickup_hour, count(*) AS n_trips, avg(trip_distance / (trip_time_in_secs / 3600)) AS mean_mph, "
+    "sum(trip_distance) / sum(trip_time_in_secs / 3600) AS overall_mph FROM hours "
+    "WHERE trip_time_in_secs > 60 AND trip_distance > 0 AND fare_amount > 0 AND total_amount > 0 GROUP BY 1"
+)
+
+
 def card_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pickup hour of parsed trips: percentage not paid in cash, two decimals half-to-even."""
     return questions.card_share_hourly(_trips(spark, tables_dir))
