@@ -9,7 +9,7 @@ def _stream_path(path: str) -> str:
     """A glob equal to `path`, so the file stream source accepts a single file
     as well as a folder of files (it refuses a plain file path)."""
     path = path.rstrip("/")
-    if any(ch in path for ch in "*?[{"):
+    if any(ch in path for ch in "*?[]{}\\") or not (path[-1].isalnum() or path[-1] in "._-"):
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
