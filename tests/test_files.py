@@ -104,3 +104,20 @@ def test_unnumbered_lines(spark, golden_files):
     df = read_text_lines(spark, golden_files[0], line_numbers=False)
     assert sorted(r.value for r in df.collect()) == sorted(GOLDEN_LINES)
     assert {r.line_no for r in df.collect()} == {None}
+
+
+def test_line_numbers_across_bzip2_splits(spark, workdir):
+    # Level 1 uses 100 kB blocks, so the compressed file splits between blocks.
+    lines = [f"{i:07d}," + "abcdefghij" * (i % 7) for i in range(60000)]
+    path = os.path.join(workdir, "many_blocks.csv.bz2")
+    with open(path, "wb") as f:
+        f.write(bz2.compress(("\n".join(lines) + "\n").encode(), compresslevel=1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        parts = spark.read.text(path).rdd.getNumPartitions()
+        got = read_text_lines(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert parts > 1
+    assert sorted(r.line_no for r in got) == list(range(1, len(lines) + 1))
+    assert all(lines[r.line_no - 1] == r.value for r in got)
