@@ -80,15 +80,6 @@ def driver_per_minute_score(trips: DataFrame, agg: str = "sum") -> DataFrame:
     )
 
 
-def driver_per_mile_mean(trips: DataFrame) -> DataFrame:
-    """Per driver: count and mean of money per mile over trips of positive distance."""
-    return (
-        trips.where(F.col("trip_distance") > 0)
-        .groupBy("hack_license")
-        .agg(F.count(F.lit(1)).alias("n_trips"), F.avg(per_mile()).alias("mean_per_mile"))
-    )
-
-
 def driver_per_mile(trips: DataFrame, agg: str = "mean") -> DataFrame:
     """Per driver, over trips of positive distance: the mean money per mile
     (agg='mean'), or its pairwise-halving fold acc = (acc + r) / 2 over the
