@@ -42,15 +42,18 @@ def read_text_lines(spark: SparkSession, path, line_numbers: bool = True,
                     max_broadcast_splits: int = 2_000_000) -> DataFrame:
     """Read text files at `path` (a file, folder, glob or list of them).
 
-    With line_numbers=False, line_no is NULL and the files are scanned once;
+    Lines end at '\n' only, so a carriage return before it stays part of the
+    line (and of its last field), as in the landed files. With
+    line_numbers=False, line_no is NULL and the files are scanned once;
     numbering needs the per-split counts first, so it reads them twice.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    reader = spark.read.option("lineSep", "\n")
     if not line_numbers:
-        return spark.read.text(paths).select(
+        return reader.text(paths).select(
             F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
         )
-    scan = spark.read.text(paths)
+    scan = reader.text(paths)
     raw = scan.select(
         F.col("value"),
         F.col("_metadata.file_path").alias("file_name"),

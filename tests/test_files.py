@@ -121,3 +121,11 @@ def test_line_numbers_across_bzip2_splits(spark, workdir):
     assert parts > 1
     assert sorted(r.line_no for r in got) == list(range(1, len(lines) + 1))
     assert all(lines[r.line_no - 1] == r.value for r in got)
+
+
+def test_carriage_returns_stay_in_the_line(spark, workdir):
+    lines = ["a,b\r", "c,d", "e\rf,g"]
+    for compress in (False, True):
+        path = write_text(os.path.join(workdir, f"cr{int(compress)}.csv" + (".bz2" if compress else "")), lines, compress)
+        got = sorted((r.line_no, r.value) for r in read_text_lines(spark, path).collect())
+        assert got == [(1, "a,b\r"), (2, "c,d"), (3, "e\rf,g")]
