@@ -102,6 +102,60 @@ TRIP_RATES_SQL = TRIP_VIEWS_SQL + (
 )
 
 
+def well_formed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with exactly 17 fields, unchanged (the input of typed parsing)."""
+    return cleaning.drop_malformed(_lines(spark, tables_dir))
+
+
+WELL_FORMED_LINES_SQL = "SELECT file_name, line_no, value FROM trip_lines WHERE len(string_split(value, ',')) = 17"
+
+
+def trips_with_pickup_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips with their pickup hour; trips without a readable hour are dropped."""
+    return rates.with_pickup_hour(_trips(spark, tables_dir))
+
+
+TRIPS_WITH_PICKUP_HOUR_SQL = TRIP_VIEWS_SQL + "SELECT * FROM hours"
+
+
+def trips_with_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips of positive duration with their money per minute."""
+    return rates.with_per_minute(_trips(spark, tables_dir))
+
+
+TRIPS_WITH_PER_MINUTE_SQL = TRIP_VIEWS_SQL + (
+    "SELECT *, total_amount / (trip_time_in_secs / 60) AS per_minute FROM trips WHERE trip_time_in_secs > 0"
+)
+
+
+def trips_with_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips of positive distance with their money per mile (may be negative)."""
+    return rates.with_per_mile(_trips(spark, tables_dir))
+
+
+TRIPS_WITH_PER_MILE_SQL = TRIP_VIEWS_SQL + (
+    "SELECT *, total_amount / trip_distance AS per_mile FROM trips WHERE trip_distance > 0"
+)
+
+
+def trips_with_surcharge_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips with the surcharge per mile (NULL without a positive distance)."""
+    return rates.with_surcharge_per_mile(_trips(spark, tables_dir))
+
+
+TRIPS_WITH_SURCHARGE_PER_MILE_SQL = TRIP_VIEWS_SQL + (
+    "SELECT *, CASE WHEN trip_distance > 0 THEN surcharge / trip_distance END AS surcharge_per_mile FROM trips"
+)
+
+
+def trips_with_is_cash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips with the cash flag (payment text exactly CSH)."""
+    return rates.with_is_cash(_trips(spark, tables_dir))
+
+
+TRIPS_WITH_IS_CASH_SQL = TRIP_VIEWS_SQL + "SELECT *, coalesce(payment_type = 'CSH', false) AS is_cash FROM trips"
+
+
 # --- Taxis and drivers ------------------------------------------------------
 
 
@@ -481,6 +535,34 @@ TIP_SUMMARY_SQL = TRIP_VIEWS_SQL + (
 )
 
 
+def mean_tip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean tip over parsed trips (zero tips and cash trips count); one row."""
+    return stats.column_mean(cleaning.parsed_trips(_trips(spark, tables_dir)), "tip_amount")
+
+
+MEAN_TIP_SQL = TRIP_VIEWS_SQL + "SELECT avg(tip_amount) AS mean_tip_amount FROM parsed"
+
+
+def tip_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact interpolated q1, median and q3 of the tip over parsed trips; one row."""
+    return stats.exact_quartiles(cleaning.parsed_trips(_trips(spark, tables_dir)), "tip_amount")
+
+
+TIP_QUARTILES_SQL = TRIP_VIEWS_SQL + (
+    "SELECT quantile_cont(tip_amount, 0.25) AS q1, quantile_cont(tip_amount, 0.5) AS median, "
+    "quantile_cont(tip_amount, 0.75) AS q3 FROM parsed"
+)
+
+
+def top_total_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest total_amount values of parsed trips, duplicates kept."""
+    parsed = cleaning.parsed_trips(_trips(spark, tables_dir)).select("total_amount")
+    return stats.top_k(parsed, "total_amount", TOP_K)
+
+
+TOP_TOTAL_AMOUNTS_SQL = TRIP_VIEWS_SQL + "SELECT total_amount FROM parsed ORDER BY 1 DESC LIMIT 10"
+
+
 def tip_summary_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tip mean, median and quartiles separately for cash and card trips."""
     parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
