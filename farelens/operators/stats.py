@@ -111,16 +111,15 @@ def iqr_outliers(df: DataFrame, col: str, fences: DataFrame) -> DataFrame:
     """Rows strictly below the lower fence or strictly above the upper one,
     with side 'low' or 'high'.
 
-    `fences` is a single-row aggregate, so the cross join broadcasts one row:
-    the broadcast size is fixed, whatever the data size. Values on a fence are
-    not outliers, and with NULL fences (no rows) nothing is.
+    `fences` is a single-row aggregate, used as one scalar subquery: it runs
+    once (its other references reuse the result) and reaches every task as two
+    values, with no join. Values on a fence are not outliers, and with NULL
+    fences (no rows) nothing is.
     """
     c = F.col(col)
-    joined = df.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence")))
-    side = F.when(c < F.col("lower_fence"), F.lit("low")).when(c > F.col("upper_fence"), F.lit("high"))
-    return joined.withColumn("side", side).where(F.col("side").isNotNull()).drop(
-        "lower_fence", "upper_fence"
-    )
+    f = fences.select(F.struct("lower_fence", "upper_fence")).scalar()
+    side = F.when(c < f.getField("lower_fence"), F.lit("low")).when(c > f.getField("upper_fence"), F.lit("high"))
+    return df.withColumn("side", side).where(F.col("side").isNotNull())
 
 
 def top_k(df: DataFrame, by: str, k: int, tie_break=()) -> DataFrame:

@@ -478,17 +478,16 @@ HOURLY_PROFILE_SQL = TRIP_VIEWS_SQL + (
 def payment_mix_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payment text: trips, share of all parsed trips, and the code's label.
 
-    The per-text counts have one row per distinct text; the total is a
-    one-row aggregate of those counts (a fixed-size broadcast), and the code
-    table is a small dimension joined after the aggregate.
+    The per-text counts have one row per distinct text; the total is a scalar
+    subquery over those counts, and the code table is a small dimension joined
+    after the aggregate.
     """
     parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
     counts = parsed.groupBy("payment_type").agg(F.count(F.lit(1)).alias("n_trips"))
-    total = counts.agg(F.sum("n_trips").alias("_total"))
+    total = counts.agg(F.sum("n_trips")).scalar()
     labels = payment_types_table(spark, tables_dir).select("payment_type", "description")
     return (
-        counts.crossJoin(F.broadcast(total))
-        .withColumn("share_pct", F.lit(100.0) * F.col("n_trips") / F.col("_total"))
+        counts.withColumn("share_pct", F.lit(100.0) * F.col("n_trips") / total)
         .join(labels, "payment_type", "left")
         .select("payment_type", "description", "n_trips", "share_pct")
     )

@@ -53,9 +53,10 @@ def test_per_hour_top_k_limits_before_shuffle(spark, sf0001):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_outlier_fences_broadcast_one_row(spark, sf0001):
+def test_outlier_fences_are_a_scalar_subquery(spark, sf0001):
     plan = plan_text(trip_queries.top_total_outliers_exact(spark, sf0001))
-    assert "BroadcastExchange" in plan and "BroadcastNestedLoopJoin" in plan
+    assert "Subquery" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_feed_pushes_filters_into_scan(spark, sf0001):
