@@ -39,8 +39,8 @@ NUMBER_TEXT = _texts(list("0123456789+-.eE xa_\t\rd") + ["1e999", "inf", "nan",
 STAMP_TEXT = _texts(list("0123456789 :-+T/\tx") + ["2013-01-01", "99999999999", "07:05:00"], 6)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(NUMBER_TEXT, min_size=400, max_size=400), st.lists(STAMP_TEXT, min_size=400, max_size=400))
+@settings(max_examples=2, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(NUMBER_TEXT, min_size=1000, max_size=1000), st.lists(STAMP_TEXT, min_size=1000, max_size=1000))
 def test_rules_match_python(spark, numbers, stamps):
     df = spark.createDataFrame(list(zip(numbers, stamps)), "n string, s string")
     got = df.select(parse_number(F.col("n")).alias("v"), pickup_hour(F.col("s")).alias("h")).collect()
