@@ -2,10 +2,10 @@
 on generated texts (digits, signs, points, exponents, spaces, colons, junk)."""
 
 import math
+import random
 import re
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from farelens.functions import parse_number, pickup_hour
@@ -31,17 +31,19 @@ def hour_rule(stamp):
     return value if 0 <= value <= 2**31 - 1 else None
 
 
-def _texts(tokens, max_tokens):
-    return st.lists(st.sampled_from(tokens), max_size=max_tokens).map("".join)
+NUMBER_TOKENS = list("0123456789+-.eE xa_\t\rd") + ["1e999", "inf", "nan", "\u0661", "1.5", "0.0"]
+STAMP_TOKENS = list("0123456789 :-+T/\tx") + ["2013-01-01", "99999999999", "07:05:00", " 25:00"]
 
 
-NUMBER_TEXT = _texts(list("0123456789+-.eE xa_\t\rd") + ["1e999", "inf", "nan", "\u0661"], 8)
-STAMP_TEXT = _texts(list("0123456789 :-+T/\tx") + ["2013-01-01", "99999999999", "07:05:00"], 6)
+def generated(tokens, n, max_tokens, seed):
+    rnd = random.Random(seed)
+    return ["".join(rnd.choice(tokens) for _ in range(rnd.randint(0, max_tokens))) for _ in range(n)]
 
 
-@settings(max_examples=2, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(NUMBER_TEXT, min_size=1000, max_size=1000), st.lists(STAMP_TEXT, min_size=1000, max_size=1000))
-def test_rules_match_python(spark, numbers, stamps):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_rules_match_python(spark, seed):
+    numbers = generated(NUMBER_TOKENS, 3000, 8, seed)
+    stamps = generated(STAMP_TOKENS, 3000, 6, seed + 100)
     df = spark.createDataFrame(list(zip(numbers, stamps)), "n string, s string")
     got = df.select(parse_number(F.col("n")).alias("v"), pickup_hour(F.col("s")).alias("h")).collect()
     for (n, s), r in zip(zip(numbers, stamps), got):
