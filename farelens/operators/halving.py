@@ -95,7 +95,7 @@ def halving_fold(df: DataFrame, key: str, order_by, rate: str, out: str = "halvi
     returns n_rows and mean_<rate> from the same pass.
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
-    spark = df.sparkSession
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_parts = num_partitions or range_partitions(df)
     # Rows equal in key, order and rate are interchangeable in the fold, so a
     # per-row id is a free last sort key: it lets range partitioning split even
@@ -105,7 +105,13 @@ def halving_fold(df: DataFrame, key: str, order_by, rate: str, out: str = "halvi
         F.col(rate).alias("rate"), F.monotonically_increasing_id().alias("_tie"),
     )
     sort_cols = ["key"] + [f"_o{i}" for i in range(len(order_by))] + ["rate", "_tie"]
-    ranged = narrow.repartitionByRange(n_parts, *sort_cols).sortWithinPartitions(*sort_cols)
+    # Without an explicit count (the session default suffices), adaptive execution
+    # may merge adjacent small range partitions, which keeps them in order.
+    if num_partitions is None and n_parts == configured:
+        ranged = narrow.repartitionByRange(*sort_cols)
+    else:
+        ranged = narrow.repartitionByRange(n_parts, *sort_cols)
+    ranged = ranged.sortWithinPartitions(*sort_cols)
     segs = ranged.select("key", "rate").mapInPandas(_segments, _SEGMENT_SCHEMA)
     later_w = Window.partitionBy("key").orderBy(F.desc("part"), F.desc("batch")).rowsBetween(
         Window.unboundedPreceding, -1
