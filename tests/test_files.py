@@ -129,3 +129,12 @@ def test_carriage_returns_stay_in_the_line(spark, workdir):
         path = write_text(os.path.join(workdir, f"cr{int(compress)}.csv" + (".bz2" if compress else "")), lines, compress)
         got = sorted((r.line_no, r.value) for r in read_text_lines(spark, path).collect())
         assert got == [(1, "a,b\r"), (2, "c,d"), (3, "e\rf,g")]
+
+
+def test_line_numbers_without_broadcast(spark, golden_files):
+    from farelens.sources.text import split_count_bound
+
+    scan = spark.read.text(golden_files[0])
+    assert split_count_bound(spark, scan) >= 1
+    got = sorted((r.line_no, r.value) for r in read_text_lines(spark, golden_files, max_broadcast_splits=0).collect())
+    assert got == sorted([(i + 1, v) for i, v in enumerate(GOLDEN_LINES)] * 2)
