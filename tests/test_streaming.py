@@ -206,3 +206,26 @@ def test_batch_tables_read_one_committed_copy(spark, workdir):
     latest = sorted(tuple(r) for r in read_batches(spark, table, first.schema, latest_only=True).collect())
     assert latest == [("c", 3)]
     assert read_batches(spark, os.path.join(workdir, "missing"), first.schema).collect() == []
+
+
+def test_running_top_taxis_resumes(spark, workdir):
+    land_dir, out, ck = (os.path.join(workdir, x) for x in ("feed", "out", "ck"))
+    # Made-up trips: taxi M<i % 4> driven by driver D<i % 7>, with repeats across files.
+    first = [trip(i, medallion=f"M{i % 4}", driver=f"D{i % 7}") for i in range(1, 30)]
+    second = [trip(i, medallion=f"M{i % 5}", driver=f"D{i % 11}") for i in range(30, 80)]
+
+    def run():
+        state = feed_jobs.top_taxis_state(read_feed_stream(spark, land_dir, 1))
+        feed_jobs.run_running_aggregate(state, feed_jobs.top_taxis_finish, out, ck).awaitTermination()
+
+    land(land_dir, "f1.parquet", first)
+    run()
+    land(land_dir, "f2.parquet", second)
+    run()
+    empty = spark.createDataFrame([], "medallion string, n_drivers bigint")
+    got = sorted(tuple(r) for r in read_result(spark, out, empty).collect())
+    pairs = {(r[2], r[3]) for r in first + second}
+    want = {}
+    for m, d in pairs:
+        want[m] = want.get(m, 0) + 1
+    assert got == sorted(want.items())
