@@ -9,6 +9,7 @@ import pytest
 
 from farelens.plans import jobs
 from farelens.sources import read_text_lines
+from farelens.sources.text import split_count_bound
 from tests.golden import GOLDEN_LINES
 
 
@@ -115,6 +116,8 @@ def test_line_numbers_across_bzip2_splits(spark, workdir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
     try:
         parts = spark.read.text(path).rdd.getNumPartitions()
+        # One file: every partition holds one split, so the bound covers them all.
+        assert split_count_bound(spark, spark.read.text(path)) >= parts
         got = read_text_lines(spark, path).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -132,8 +135,6 @@ def test_carriage_returns_stay_in_the_line(spark, workdir):
 
 
 def test_line_numbers_without_broadcast(spark, golden_files):
-    from farelens.sources.text import split_count_bound
-
     scan = spark.read.text(golden_files[0])
     assert split_count_bound(spark, scan) >= 1
     got = sorted((r.line_no, r.value) for r in read_text_lines(spark, golden_files, max_broadcast_splits=0).collect())
