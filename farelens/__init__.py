@@ -11,9 +11,11 @@ Layout:
   functions/  column expressions: number and hour parsing, rounding, formatting
   operators/  DataFrame -> DataFrame building blocks (cleaning, rates, aggregates,
               statistics, audits)
-  plans/      end-to-end queries over a folder of tables, and file-to-file jobs
+  plans/      end-to-end queries over a folder of tables, file-to-file jobs and
+              saved-report round trips
   sinks/      text report writers
   streaming/  Structured Streaming versions of the jobs over the live feed
+  cli.py      spark-submit entry point for the file-to-file jobs
 """
 
 __version__ = "0.1.0"
