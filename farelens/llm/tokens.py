@@ -1,7 +1,6 @@
 """Token ids of texts, encoding each distinct word of a batch once."""
 
 import os
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,39 +25,71 @@ def tokenizer_json(path: str = None) -> str:
 class BatchEncoder:
     """Encodes texts exactly as a byte-level tokenizer does on whole texts.
 
-    Such a tokenizer never merges over a space that follows a non-space character.
-    So a text is the sequence of its words, each with the space before it, and
-    only the distinct words of a batch are encoded. Texts with white space before
-    a space are encoded whole.
+    Such a tokenizer never merges over a space that follows a non-space character,
+    nor over a letter and a sign after it. So a text is the sequence of its words, each
+    with the space before it, and only the distinct words of a batch are encoded,
+    without the signs at their ends. Texts with white space before a space are
+    encoded whole.
     """
 
     def __init__(self, contents: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(contents)
+        vocabulary = self._tokenizer.get_vocab()
+        space = self._tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        self._starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._starts_word[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
 
-    def _ids(self, texts: pa.Array) -> list:
-        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return [array("I", e.ids) for e in found]
+    def _ids(self, texts: list) -> list:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4") for e in found]
+
+    def _word_ids(self, words: list) -> list:
+        """Ids of distinct words that each start with their only space, as bytes."""
+        stems, signs, parts = {}, {}, []
+        for word in words:
+            stem = word.rstrip(".,!")
+            if not stem[-1:].isalnum():
+                stem = word
+            parts.append((stems.setdefault(stem, len(stems)), signs.setdefault(word[len(stem):], len(signs))))
+        stem_ids, stems = [], list(stems)
+        for i in range(0, len(stems), 20_000):
+            # Many words make one text; the ids that begin with a space tell them apart.
+            some = stems[i:i + 20_000]
+            ids = np.concatenate(self._ids(["".join(some[j:j + 200]) for j in range(0, len(some), 200)]))
+            cuts = [*(4 * np.flatnonzero(self._starts_word[ids])).tolist(), 4 * len(ids)]
+            octets = ids.tobytes()
+            stem_ids += [octets[a:b] for a, b in zip(cuts, cuts[1:])]
+        sign_ids = [x.tobytes() for x in self._ids(list(signs))]
+        return [stem_ids[i] + sign_ids[j] for i, j in parts]
 
     def encode(self, texts: pa.Array) -> list:
         """For each text (null: empty) its ids and the end-of-document id, as
         little-endian unsigned 32-bit integers."""
         texts = texts.fill_null("")
-        whole = pc.match_substring_regex(texts, _SPACE_AFTER_SPACE)
+        # A space at the end has no word after it.
+        whole = pc.or_(pc.match_substring_regex(texts, _SPACE_AFTER_SPACE), pc.ends_with(texts, " "))
         split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         words, bounds = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
         first = np.zeros(len(words), dtype=bool)
         first[bounds[:-1]] = True
-        words = pc.if_else(pa.array(first), words, pc.binary_join_element_wise("", words, " ")).dictionary_encode()
-        ids = self._ids(words.dictionary)
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        joined = np.frombuffer(b"".join(ids), dtype="<u4")
+        first_ids = [x.tobytes() for x in self._ids(words.filter(pa.array(first)).to_pylist())]
+        # The first word of a text has no space before it; its ids are added apart.
+        words = pc.binary_join_element_wise("", words, " ").dictionary_encode()
         word = words.indices.to_numpy()
-        size = sizes[word]
-        ends = np.cumsum(size)
-        taken = joined[np.repeat((np.cumsum(sizes) - sizes)[word] - (ends - size), size) + np.arange(size.sum())]
-        cuts = np.concatenate(([0], ends))[bounds].tolist()
-        out = [taken[a:b].tobytes() + END_OF_DOCUMENT for a, b in zip(cuts, cuts[1:])]
-        for i, found in zip(np.flatnonzero(whole.to_numpy(zero_copy_only=False)), self._ids(texts.filter(whole))):
-            out[i] = found.tobytes() + END_OF_DOCUMENT
+        used = np.unique(word[~first])
+        place = np.zeros(len(words.dictionary), dtype=np.int64)
+        place[used] = np.arange(len(used))
+        ids = self._word_ids(words.dictionary.take(pa.array(used)).to_pylist())
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        starts, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), dtype="<u4")
+        out = []
+        for head, a, b in zip(first_ids, (bounds[:-1] + 1).tolist(), bounds[1:].tolist()):
+            own = place[word[a:b]]
+            size = sizes[own]
+            ends = np.cumsum(size)
+            taken = ids[np.repeat(starts[own] - (ends - size), size) + np.arange(size.sum())]
+            out.append(head + taken.tobytes() + END_OF_DOCUMENT)
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            out[i] = self._ids([texts[i].as_py()])[0].tobytes() + END_OF_DOCUMENT
         return out
