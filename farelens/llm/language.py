@@ -104,16 +104,20 @@ class LanguageModels:
     def text_costs(self, texts: pa.Array):
         """Per text, the cross-entropy per character under each language (nats), and its
         number of characters; 0 if it has no letter."""
+        some = [self._some_costs(texts.slice(i, 1000)) for i in range(0, len(texts), 1000)]
+        costs = np.concatenate([np.zeros((0, len(self.languages) + 1)), *some])
+        return costs[:, :-1] / np.maximum(costs[:, -1:], 1), costs[:, -1]
+
+    def _some_costs(self, texts: pa.Array) -> np.ndarray:
         letters = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"\PL+", " ")
         split = pc.split_pattern(letters, " ")
         text, words = pc.list_parent_indices(split), split.flatten()
         some = pc.not_equal(words, "")
         text, words = text.filter(some).to_numpy(), words.filter(some).dictionary_encode()
         if not len(words):
-            return np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+            return np.zeros((len(texts), len(self.languages) + 1))
         costs, word = self.word_costs(words.dictionary.to_pylist()), words.indices.to_numpy()
-        totals = np.stack([np.bincount(text, c[word], len(texts)) for c in costs.T], axis=1)
-        return totals[:, :-1] / np.maximum(totals[:, -1:], 1), totals[:, -1]
+        return np.stack([np.bincount(text, c[word], len(texts)) for c in costs.T], axis=1)
 
 
 def _lookup(keys: np.ndarray, wanted: np.ndarray):
