@@ -124,7 +124,6 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     )
 
 
-@F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
 def _apply_bitmap(text: pd.Series, keep: pd.Series) -> pd.DataFrame:
     out = []
     for t, k in zip(text, keep):
@@ -147,11 +146,12 @@ def drop_seen_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     text stays null and counts as one empty line; rows without a doc_id keep
     their lines and do not count as holders of any.
     """
+    apply_bitmap = F.pandas_udf(_apply_bitmap, "text string, n_lines bigint, n_dropped bigint")
     rows = docs.select(
         F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version")
     )
     kept = rows.join(keep_bitmaps(docs, min_chars), ["doc_id", "version"], "left").select(
-        "row", _apply_bitmap("row.text", "keep").alias("kept")
+        "row", apply_bitmap("row.text", "keep").alias("kept")
     )
     return kept.select(
         F.col("row").withField("text", F.col("kept.text")).withField(

@@ -114,7 +114,7 @@ def mixing_plan(docs: DataFrame, size=None, weights=(1, 2, 3), max_repeat: int =
     )
     targets = checkpointed(source_targets(sizes, weights, max_repeat))
     planned = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
-        sizes["*"], "source_size", "target", "n_docs", (F.col("target") / F.col("source_size")).alias("rate")
+        sizes["*"], "source_size", "target", "n_docs", F.try_divide("target", "source_size").alias("rate")
     )
     leaves = F.ceil(F.col("n_docs") / GROUP_SIZE)
     open_ = planned.where("size > 0").select(

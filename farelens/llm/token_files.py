@@ -28,15 +28,17 @@ def encode_ranks(ranks: np.ndarray) -> tuple:
     padded = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
     padded[: len(ranks)] = codes
     control = padded.reshape(-1, 4) @ np.array([1, 4, 16, 64], dtype=np.uint8)
-    octets = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return control.astype(np.uint8).tobytes(), octets[np.arange(4) <= codes[:, None]].tobytes()
+    widest = int(codes.max(initial=0)) + 1
+    octets = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :widest]
+    return control.astype(np.uint8).tobytes(), octets[np.arange(widest) <= codes[:, None]].tobytes()
 
 
 def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The n numbers that encode_ranks has stored."""
     lengths = LENGTHS[np.frombuffer(control, dtype=np.uint8)].reshape(-1)[:n]
     octets = np.zeros((n, 4), dtype=np.uint8)
-    octets[np.arange(4) < lengths[:, None]] = np.frombuffer(data, dtype=np.uint8)
+    widest = int(lengths.max(initial=1))
+    octets[:, :widest][np.arange(widest) < lengths[:, None]] = np.frombuffer(data, dtype=np.uint8)
     return octets.view("<u4").reshape(-1)
 
 
@@ -68,11 +70,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str = None) -> None
     def count(batches):
         totals = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for n, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.bincount(_raw_ids(ids, n))
-                if len(found) > len(totals):
-                    found, totals = totals, found
-                totals[: len(found)] += found
+            texts = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            found = np.bincount(np.concatenate([np.zeros(0, "<u2"), *(_raw_ids(ids, n) for n, ids in texts)]))
+            if len(found) > len(totals):
+                found, totals = totals, found
+            totals[: len(found)] += found
         ids = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(totals[ids], pa.int64())], ["id", "n"])
 

@@ -14,6 +14,9 @@ _SPACE_AFTER_SPACE = (
     r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
 )
 
+# Signs that are encoded apart from the letter or digit before them.
+_SIGNS = ".,!"
+
 
 def tokenizer_json(path: str = None) -> str:
     """The contents of a tokenizer file, by default the 50k byte-level one in
@@ -28,7 +31,7 @@ class BatchEncoder:
     Such a tokenizer never merges over a space that follows a non-space character,
     nor over a letter and a sign after it. So a text is the sequence of its words, each
     with the space before it, and only the distinct words of a batch are encoded,
-    without the signs at their ends. Texts with white space before a space are
+    without a sign at their end. Texts with white space before a space are
     encoded whole.
     """
 
@@ -44,24 +47,24 @@ class BatchEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in found]
 
-    def _word_ids(self, words: list) -> list:
-        """Ids of distinct words that each start with their only space, as bytes."""
-        stems, signs, parts = {}, {}, []
-        for word in words:
-            stem = word.rstrip(".,!")
-            if not stem[-1:].isalnum():
-                stem = word
-            parts.append((stems.setdefault(stem, len(stems)), signs.setdefault(word[len(stem):], len(signs))))
-        stem_ids, stems = [], list(stems)
-        for i in range(0, len(stems), 20_000):
-            # Many words make one text; the ids that begin with a space tell them apart.
-            some = stems[i:i + 20_000]
-            ids = np.concatenate(self._ids(["".join(some[j:j + 200]) for j in range(0, len(some), 200)]))
-            cuts = [*(4 * np.flatnonzero(self._starts_word[ids])).tolist(), 4 * len(ids)]
-            octets = ids.tobytes()
-            stem_ids += [octets[a:b] for a, b in zip(cuts, cuts[1:])]
-        sign_ids = [x.tobytes() for x in self._ids(list(signs))]
-        return [stem_ids[i] + sign_ids[j] for i, j in parts]
+    def _word_ids(self, words: pa.Array):
+        """Ids of distinct words that each start with their only space: all ids in one
+        array, and each word's number of them."""
+        signed = pc.match_substring_regex(words, rf"[\pL\pN][{_SIGNS}]$")
+        stems = pc.if_else(signed, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
+        # Many words make one text; the ids that begin with a space tell them apart.
+        texts = [stems.dictionary.slice(i, 200) for i in range(0, len(stems.dictionary), 200)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *(
+            x for i in range(0, len(texts), 100) for x in self._ids(["".join(t.to_pylist()) for t in texts[i:i + 100]])
+        )])
+        starts = np.flatnonzero(self._starts_word[ids])
+        stem, signed = stems.indices.to_numpy(), signed.to_numpy(zero_copy_only=False)
+        sizes = np.diff(starts, append=len(ids))[stem] + signed
+        ends = np.cumsum(sizes)
+        ids = np.append(ids, np.uint32(0))[np.repeat(starts[stem] - (ends - sizes), sizes) + np.arange(sizes.sum())]
+        for sign in _SIGNS:
+            ids[ends[pc.ends_with(words, sign).to_numpy(zero_copy_only=False) & signed] - 1] = self._ids([sign])[0]
+        return ids, sizes
 
     def encode(self, texts: pa.Array) -> list:
         """For each text (null: empty) its ids and the end-of-document id, as
@@ -80,9 +83,8 @@ class BatchEncoder:
         used = np.unique(word[~first])
         place = np.zeros(len(words.dictionary), dtype=np.int64)
         place[used] = np.arange(len(used))
-        ids = self._word_ids(words.dictionary.take(pa.array(used)).to_pylist())
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        starts, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), dtype="<u4")
+        ids, sizes = self._word_ids(words.dictionary.take(pa.array(used)))
+        starts = np.cumsum(sizes) - sizes
         out = []
         for head, a, b in zip(first_ids, (bounds[:-1] + 1).tolist(), bounds[1:].tolist()):
             own = place[word[a:b]]
