@@ -6,6 +6,7 @@ from farelens.functions.parsing import (
     field_count,
     is_cash,
     parse_number,
+    pickup_date,
     pickup_date_text,
     pickup_hour,
     round_half_even_2,
@@ -17,6 +18,7 @@ __all__ = [
     "field_count",
     "is_cash",
     "parse_number",
+    "pickup_date",
     "pickup_date_text",
     "pickup_hour",
     "round_half_even_2",

@@ -15,8 +15,8 @@ _WS = r"[ \t\n\x0B\f\r]"
 # A number: optional white space, optional sign, ASCII digits with an optional
 # point (or a point followed by digits), an optional exponent, optional white
 # space. Anything else (nan, inf, 1_000, 1.5d, 0x1p3, non-ASCII digits) is not a
-# number.
-NUMBER_PATTERN = rf"^{_WS}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*$"
+# number. A run of digits matches in one way only, so long ones take linear time.
+NUMBER_PATTERN = rf"^{_WS}*[+-]?([0-9]+(?:\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*$"
 
 # The hour inside a whole pickup stamp: the first space, padding, a
 # non-negative integer (or a signed zero), padding, then a colon, a space or
@@ -24,6 +24,8 @@ NUMBER_PATTERN = rf"^{_WS}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS
 _PAD = r"[\t\n\x0B\f\r]"
 PICKUP_HOUR_PATTERN = rf"^[^ ]* {_PAD}*(\+?[0-9]+|-0+){_PAD}*(?::| |$)"
 
+PICKUP_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -75,6 +77,16 @@ def pickup_date_text(pickup_text) -> Column:
     return F.split_part(_col(pickup_text), F.lit(" "), F.lit(1))
 
 
+def pickup_date(pickup_text) -> Column:
+    """The date that a pickup stamp starts with, or NULL.
+
+    It must be a real date written YYYY-MM-DD, and the text must end there or go on with
+    a space or a capital T. What follows does not matter.
+    """
+    t = _col(pickup_text)
+    return F.when(t.rlike(PICKUP_DATE_PATTERN), F.substring(t, 1, 10).try_cast("date"))
+
+
 def is_cash(payment_type) -> Column:
     """True exactly when the payment text is the cash code; NULL counts as card."""
     return F.coalesce(_col(payment_type) == F.lit(CASH_CODE), F.lit(False))

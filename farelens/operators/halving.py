@@ -41,7 +41,6 @@ _SEGMENT_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType(), True),
         T.StructField("part", T.IntegerType(), False),
-        T.StructField("batch", T.IntegerType(), False),
         T.StructField("c", T.LongType(), False),
         T.StructField("s", T.DoubleType(), False),
         T.StructField("first", T.DoubleType(), False),
@@ -53,7 +52,8 @@ _SEGMENT_SCHEMA = T.StructType(
 def _segments(batches):
     ctx = TaskContext.get()
     part = ctx.partitionId() if ctx is not None else 0
-    for batch_no, pdf in enumerate(batches):
+    open_run = None  # the last run so far, which the next batch may continue
+    for pdf in batches:
         if pdf.empty:
             continue
         keys = pdf["key"].to_numpy(dtype=object)
@@ -66,26 +66,37 @@ def _segments(batches):
         run = np.cumsum(starts_mask) - 1
         after = ends[run] - np.arange(n)
         weighted = np.ldexp(rates, -after.astype(np.int64))
-        yield pd.DataFrame(
+        runs = pd.DataFrame(
             {
                 "key": keys[starts],
                 "part": np.full(len(starts), part, dtype=np.int32),
-                "batch": np.full(len(starts), batch_no, dtype=np.int32),
                 "c": (ends - starts).astype(np.int64),
                 "s": np.add.reduceat(weighted, starts),
                 "first": rates[starts],
                 "total": np.add.reduceat(rates, starts),
             }
         )
+        if open_run is not None and open_run["key"].iloc[0] == runs["key"].iloc[0]:
+            runs.loc[0, "s"] += np.ldexp(open_run["s"].iloc[0], -int(runs["c"].iloc[0]))
+            runs.loc[0, "first"] = open_run["first"].iloc[0]
+            runs.loc[0, ["c", "total"]] += open_run[["c", "total"]].iloc[0]
+            runs["c"] = runs["c"].astype(np.int64)
+        elif open_run is not None:
+            yield open_run
+        yield runs.iloc[:-1]
+        open_run = runs.iloc[-1:].reset_index(drop=True)
+    if open_run is not None:
+        yield open_run
 
 
-def range_partitions(df: DataFrame, splits_per_partition: int = 4, cap: int = 100_000) -> int:
+def range_partitions(df: DataFrame, splits_per_partition: int = 4) -> int:
     """Range partitions for the sort: at least spark.sql.shuffle.partitions, and
     one per few input splits so each holds a bounded slice of the narrow rows
     (about 200 MB from four 128 MB splits of lines) whatever the input size.
-    Counting the input's partitions plans the scan but runs no job."""
+    Counting the partitions of a plain scan runs no job; an input with a shuffle is
+    computed up to it."""
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, min(cap, df.rdd.getNumPartitions() // splits_per_partition))
+    return max(configured, df.rdd.getNumPartitions() // splits_per_partition)
 
 
 def halving_fold(df: DataFrame, key: str, order_by, rate: str, out: str = "halving",
@@ -113,14 +124,14 @@ def halving_fold(df: DataFrame, key: str, order_by, rate: str, out: str = "halvi
         ranged = narrow.repartitionByRange(n_parts, *sort_cols)
     ranged = ranged.sortWithinPartitions(*sort_cols)
     segs = ranged.select("key", "rate").mapInPandas(_segments, _SEGMENT_SCHEMA)
-    later_w = Window.partitionBy("key").orderBy(F.desc("part"), F.desc("batch")).rowsBetween(
+    later_w = Window.partitionBy("key").orderBy(F.desc("part")).rowsBetween(
         Window.unboundedPreceding, -1
     )
     segs = segs.withColumn("after", F.coalesce(F.sum("c").over(later_w), F.lit(0)))
     folded = segs.groupBy("key").agg(
         F.sum(F.col("s") * F.pow(F.lit(0.5), F.col("after"))).alias("_body"),
         F.sum("c").alias("_n"),
-        F.min_by("first", F.struct("part", "batch")).alias("_first"),
+        F.min_by("first", "part").alias("_first"),
         F.sum("total").alias("_total"),
     )
     result = [

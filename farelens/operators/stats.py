@@ -29,26 +29,26 @@ def column_mean(df: DataFrame, col: str) -> DataFrame:
 def quartile_exprs(col, prefix: str = "") -> list:
     """mean, median, q1, q3 of a column as aggregate expressions (interpolated)."""
     c = _col(col)
+    quartiles = F.percentile(c, [0.25, 0.5, 0.75])  # one aggregate, used three times
     return [
         F.avg(c).alias(f"{prefix}mean"),
-        F.percentile(c, 0.5).alias(f"{prefix}median"),
-        F.percentile(c, 0.25).alias(f"{prefix}q1"),
-        F.percentile(c, 0.75).alias(f"{prefix}q3"),
+        *[quartiles[i].alias(f"{prefix}{name}") for i, name in ((1, "median"), (0, "q1"), (2, "q3"))],
     ]
 
 
 def exact_quartiles(df: DataFrame, col: str) -> DataFrame:
     """Exact interpolated q1, median and q3 of a column, in one aggregate."""
-    return df.agg(
-        F.percentile(col, 0.25).alias("q1"),
-        F.percentile(col, 0.5).alias("median"),
-        F.percentile(col, 0.75).alias("q3"),
-    )
+    quartiles = F.percentile(col, [0.25, 0.5, 0.75])
+    return df.agg(*[quartiles[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
 
 
 def accuracy_for(rel_error: float) -> int:
-    """percentile_approx accuracy for a relative rank error (1 / error)."""
-    return max(1, int(round(1.0 / rel_error)))
+    """percentile_approx accuracy for a relative rank error.
+
+    Merging the sketches of many partitions adds to their error, up to about
+    1 / accuracy, so the accuracy is ten times what the error asks for.
+    """
+    return max(1, int(round(10.0 / rel_error)))
 
 
 def approx_quantiles(df: DataFrame, col: str, probs, rel_error: float = 0.01) -> DataFrame:
