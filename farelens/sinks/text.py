@@ -12,8 +12,10 @@ from farelens.plans.reports import outlier_list_line, pair_lines, tip_summary_li
 
 def write_lines(lines: DataFrame, path: str, order_by=None, mode: str = "errorifexists") -> None:
     """Write the `value` column as one text part file, sorted by `order_by`."""
-    out = lines.orderBy(*([order_by] if isinstance(order_by, str) else order_by)) if order_by else lines
-    out.select("value").coalesce(1).write.mode(mode).text(path)
+    out = lines.coalesce(1)
+    if order_by:
+        out = out.sortWithinPartitions(*([order_by] if isinstance(order_by, str) else order_by))
+    out.select("value").write.mode(mode).text(path)
 
 
 def write_pairs(ranked: DataFrame, path: str, key: str, value: str, quote_key: bool = True,

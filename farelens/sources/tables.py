@@ -11,6 +11,7 @@ is read to infer one and a file with other column types fails clearly.
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.schema import FEED_SCHEMA, LINE_SCHEMA, PAYMENT_TYPES_SCHEMA
@@ -22,6 +23,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
     return reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def read_if_present(spark: SparkSession, path, schema):
+    """Parquet files at `path`, or None if there is no such path. Any other problem, such
+    as a missing permission, is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def trip_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_lines", LINE_SCHEMA)
 

@@ -18,24 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def split_count_bound(spark: SparkSession, scan: DataFrame) -> int:
-    """An upper bound on the splits a file scan reads, from metadata only.
+def split_count_bound(scan: DataFrame) -> int:
+    """An upper bound on the splits a file scan reads, without running a job.
 
-    Spark cuts files into splits of at most
-    min(maxPartitionBytes, max(openCostInBytes, (bytes + files * openCost) / minPartitions))
-    bytes, so a scan has at most total_bytes / split_size + n_files splits. The
-    file list and sizes stay in the JVM; only two numbers reach Python.
+    Only a file's last split can share a partition with others, so there are at most as
+    many splits as partitions and files together.
     """
-    jvm = spark.sparkContext._jvm
-    to_bytes = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    n_files = len(scan._jdf.inputFiles())
-    total = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    max_part = int(to_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")))
-    open_cost = int(to_bytes(spark.conf.get("spark.sql.files.openCostInBytes")))
-    min_parts = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
-    per_core = (total + n_files * open_cost) // max(1, min_parts)
-    split = max(1, min(max_part, max(open_cost, per_core)))
-    return total // split + n_files
+    return scan.rdd.getNumPartitions() + len(scan.inputFiles())
 
 
 def read_text_lines(spark: SparkSession, path, line_numbers: bool = True,
@@ -77,7 +66,7 @@ def read_text_lines(spark: SparkSession, path, line_numbers: bool = True,
     # (checked on a bound computed before any job runs) it is broadcast, which
     # keeps the lines in their scan tasks; beyond that the join shuffles the
     # lines by split, where no key holds more than one split's lines.
-    if split_count_bound(spark, scan) <= max_broadcast_splits:
+    if split_count_bound(scan) <= max_broadcast_splits:
         splits = F.broadcast(splits)
     return raw.join(splits, ["file_name", "block_start"]).select(
         "file_name",

@@ -16,7 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from farelens.sources.tables import read_if_present
 
 
 def new_run_token() -> str:
@@ -31,10 +32,10 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, run_token: str) ->
 
 
 def _stamped(spark: SparkSession, pattern: str, schema) -> DataFrame:
-    """Rows under batch=*/run=* folders, with batch and run read from the file path."""
-    try:
-        df = spark.read.schema(schema).parquet(pattern)
-    except AnalysisException:
+    """Rows under batch=*/run=* folders, with batch and run read from the file path;
+    None before the first folder is written."""
+    df = read_if_present(spark, pattern, schema)
+    if df is None:
         return None
     path = F.col("_metadata.file_path")
     return df.withColumn("_batch", F.regexp_extract(path, r"/batch=([0-9]+)/", 1).cast("long")).withColumn(
@@ -49,8 +50,8 @@ def _chosen_runs(spark: SparkSession, table_dir: str):
     return commits.groupBy("_batch").agg(F.min("_run").alias("_run"))
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema, latest_only: bool = False) -> DataFrame:
-    """Committed rows of a batch-stamped table: all batches, or the latest one.
+def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """Committed rows of all batches of a batch-stamped table.
 
     The chosen-run table has one row per micro-batch, not per data row.
     """
@@ -59,16 +60,15 @@ def read_batches(spark: SparkSession, table_dir: str, schema, latest_only: bool
     data = _stamped(spark, f"{table_dir}/batch=*/run=*", schema)
     if chosen is None or data is None:
         return empty
-    if latest_only:
-        last = chosen.agg(F.max("_batch").alias("_batch"))
-        chosen = chosen.join(last, "_batch")
     columns = [f.name for f in empty.schema.fields]
     return data.join(chosen, ["_batch", "_run"], "left_semi").select(*columns)
 
 
 def read_result(spark: SparkSession, table_dir: str, empty: DataFrame) -> DataFrame:
-    """The latest committed snapshot of a running aggregate, or `empty` before
-    any batch has committed."""
-    if _chosen_runs(spark, table_dir) is None:
+    """The latest committed snapshot of a running aggregate, or `empty` before any batch
+    has committed. Only that snapshot's folder is read."""
+    chosen = _chosen_runs(spark, table_dir)
+    last = chosen and chosen.orderBy(F.desc("_batch")).first()
+    if not last:
         return empty
-    return read_batches(spark, table_dir, empty.schema, latest_only=True)
+    return spark.read.schema(empty.schema).parquet(f"{table_dir}/batch={last['_batch']}/run={last['_run']}")

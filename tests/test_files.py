@@ -117,7 +117,7 @@ def test_line_numbers_across_bzip2_splits(spark, workdir):
     try:
         parts = spark.read.text(path).rdd.getNumPartitions()
         # One file: every partition holds one split, so the bound covers them all.
-        assert split_count_bound(spark, spark.read.text(path)) >= parts
+        assert split_count_bound(spark.read.text(path)) >= parts
         got = read_text_lines(spark, path).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -136,6 +136,6 @@ def test_carriage_returns_stay_in_the_line(spark, workdir):
 
 def test_line_numbers_without_broadcast(spark, golden_files):
     scan = spark.read.text(golden_files[0])
-    assert split_count_bound(spark, scan) >= 1
+    assert split_count_bound(scan) >= 1
     got = sorted((r.line_no, r.value) for r in read_text_lines(spark, golden_files, max_broadcast_splits=0).collect())
     assert got == sorted([(i + 1, v) for i, v in enumerate(GOLDEN_LINES)] * 2)

@@ -203,7 +203,7 @@ def test_batch_tables_read_one_committed_copy(spark, workdir):
     spark.createDataFrame([("zzz", 9)], schema).write.parquet(os.path.join(table, "batch=2", "run=run3"))
     rows = sorted(tuple(r) for r in read_batches(spark, table, first.schema).collect())
     assert rows == [("a", 1), ("b", 2), ("c", 3)]
-    latest = sorted(tuple(r) for r in read_batches(spark, table, first.schema, latest_only=True).collect())
+    latest = sorted(tuple(r) for r in read_result(spark, table, first.limit(0)).collect())
     assert latest == [("c", 3)]
     assert read_batches(spark, os.path.join(workdir, "missing"), first.schema).collect() == []
 
@@ -229,3 +229,12 @@ def test_running_top_taxis_resumes(spark, workdir):
     for m, d in pairs:
         want[m] = want.get(m, 0) + 1
     assert got == sorted(want.items())
+
+
+def test_only_a_missing_table_counts_as_empty(spark, workdir):
+    empty = spark.createDataFrame([], "k string, v long")
+    assert read_result(spark, os.path.join(workdir, "none"), empty).count() == 0
+    table = os.path.join(workdir, "table")
+    write_batch(spark.createDataFrame([("a", "not a number")], "k string, v string"), table, 0, "run1")
+    with pytest.raises(Exception):
+        read_result(spark, table, empty).collect()
