@@ -67,6 +67,10 @@ def hourly_surcharge_state(feed: DataFrame) -> DataFrame:
     )
 
 
+def best_hour_finish(state: DataFrame) -> DataFrame:
+    return stats.top_k(state.select("pickup_hour", "surcharge_per_mile"), "surcharge_per_mile", 1, ["pickup_hour"])
+
+
 def top_taxis_state(feed: DataFrame) -> DataFrame:
     """Distinct drivers per taxi: distinct (taxi, driver) pairs are kept as
     de-duplication state, and a count per taxi over them (NULL drivers are
@@ -202,6 +206,13 @@ def stream_hourly_surcharge_per_mile(spark: SparkSession, tables_dir: str) -> Da
                        lambda s: s)
 
 
+def stream_best_hour_surcharge_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running best hour to work: the pickup hour of day with the highest mean surcharge
+    per mile over moving feed rows."""
+    return _run_to_end(spark, "stream_best_hour_surcharge_per_mile", _feed(tables_dir), hourly_surcharge_state,
+                       best_hour_finish)
+
+
 def stream_top_taxis_by_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running top ten taxis by distinct drivers on paid feed rows."""
     return _run_to_end(spark, "stream_top_taxis_by_drivers", _feed(tables_dir), top_taxis_state, top_taxis_finish)
@@ -258,6 +269,10 @@ STREAM_HOURLY_SURCHARGE_PER_MILE_SQL = FEED_VIEWS_SQL + (
     "avg(surcharge / trip_distance) AS surcharge_per_mile FROM fmoving WHERE pickup_datetime IS NOT NULL GROUP BY 1"
 )
 
+STREAM_BEST_HOUR_SURCHARGE_PER_MILE_SQL = (
+    f"SELECT pickup_hour, surcharge_per_mile FROM ({STREAM_HOURLY_SURCHARGE_PER_MILE_SQL}) ORDER BY 2 DESC, 1 LIMIT 1"
+)
+
 STREAM_TOP_TAXIS_BY_DRIVERS_SQL = FEED_VIEWS_SQL + (
     "SELECT medallion, count(DISTINCT hack_license) AS n_drivers FROM fpaid WHERE medallion IS NOT NULL "
     "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"

@@ -12,6 +12,8 @@ from tests.helpers import assert_same_rows, duck_rows
 MODULES = [
     "farelens.plans.trip_queries",
     "farelens.plans.feed_queries",
+    "farelens.plans.earnings_queries",
+    "farelens.plans.archive",
     "farelens.streaming.feed_jobs",
     "farelens.streaming.dedup",
     "farelens.streaming.ingest",
