@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from farelens.functions import pickup_date
 from farelens.operators.cleaning import typed_trips
-from farelens.plans.sql_common import PICKUP_DATE_SQL, TRIP_VIEWS_SQL
+from farelens.plans.sql_common import STAMP_DATE_SQL, TRIP_VIEWS_SQL
 from farelens.schema import TRIP_SCHEMA
 from farelens.sources import trip_lines_table
 from farelens.sources.tables import read_if_present
@@ -46,5 +46,5 @@ def trip_archive_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TRIP_ARCHIVE_BY_DATE_SQL = TRIP_VIEWS_SQL + (
-    f"SELECT *, {PICKUP_DATE_SQL} AS pickup_date FROM trips QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1"
+    f"SELECT *, {STAMP_DATE_SQL} AS pickup_date FROM trips QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1"
 )

@@ -12,7 +12,7 @@ from farelens.operators import cleaning, rates
 from farelens.operators import feed as feed_ops
 from farelens.operators.shifts import driver_shifts as shifts_of
 from farelens.plans.feed_queries import FEED_FIRST_DELIVERIES_SQL, feed_first_deliveries
-from farelens.plans.sql_common import PICKUP_DATE_SQL, TRIP_VIEWS_SQL
+from farelens.plans.sql_common import STAMP_DATE_SQL, TRIP_VIEWS_SQL
 from farelens.sources import trip_lines_table
 
 
@@ -30,7 +30,7 @@ def taxi_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TAXI_DAILY_REVENUE_SQL = TRIP_VIEWS_SQL + (
-    f"SELECT medallion, {PICKUP_DATE_SQL} AS pickup_date, count(*) AS n_trips, sum(total_amount) AS revenue "
+    f"SELECT medallion, {STAMP_DATE_SQL} AS pickup_date, count(*) AS n_trips, sum(total_amount) AS revenue "
     "FROM paid GROUP BY 1, 2"
 )
 
@@ -49,7 +49,7 @@ def best_hour_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_WRITTEN_DATE_SQL = PICKUP_DATE_SQL.replace("pickup_datetime", "split_part(pickup_datetime, ' ', 1)")
+_WRITTEN_DATE_SQL = STAMP_DATE_SQL.replace("pickup_datetime", "split_part(pickup_datetime, ' ', 1)")
 BEST_HOUR_BY_WEEKDAY_SQL = TRIP_VIEWS_SQL + (
     f", dated AS (SELECT *, {_WRITTEN_DATE_SQL} AS day FROM hours WHERE trip_distance > 0 AND surcharge >= 0) "
     "SELECT isodow(day) AS weekday, pickup_hour, avg(surcharge / trip_distance) AS surcharge_per_mile FROM dated "

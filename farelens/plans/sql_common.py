@@ -30,7 +30,7 @@ HOUR_SQL = (
     f"pickup_datetime, ' ', 2), ':', 1), '{_HOUR}', 1) AS INTEGER) END"
 )
 
-PICKUP_DATE_SQL = (
+STAMP_DATE_SQL = (
     "CASE WHEN regexp_matches(pickup_datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)') "
     "AND left(pickup_datetime, 4) <> '0000' THEN TRY_CAST(left(pickup_datetime, 10) AS DATE) END"
 )
