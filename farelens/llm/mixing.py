@@ -68,7 +68,8 @@ def _settle(pdf: pd.DataFrame, seed: int, level: int, last: bool) -> pd.DataFram
     """Pivotal rounding of one group. At most one row stays open (extra is -1); on
     the last level it goes to the nearer side, which keeps its source's words closest
     to the target."""
-    pdf = pdf.sort_values(["doc_id", "size"], ignore_index=True)
+    # Large documents first, so that the one left open at the end is mostly small.
+    pdf = pdf.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
     rng = np.random.default_rng([seed, level, int(pdf["leaf"].iloc[0]), int(pdf["size"].sum())])
     draws, size, fraction = rng.random(len(pdf)).tolist(), pdf["size"].tolist(), pdf["fraction"].tolist()
     j = None
