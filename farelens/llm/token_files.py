@@ -23,13 +23,13 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple:
-    """(control, data) bytes of unsigned 32-bit numbers."""
+    """(control, data) bytes of unsigned numbers of at most 32 bits."""
     codes = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     padded = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
     padded[: len(ranks)] = codes
     control = padded.reshape(-1, 4) @ np.array([1, 4, 16, 64], dtype=np.uint8)
     widest = int(codes.max(initial=0)) + 1
-    octets = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :widest]
+    octets = ranks.view(np.uint8).reshape(-1, ranks.itemsize)[:, :widest]
     return control.astype(np.uint8).tobytes(), octets[np.arange(widest) <= codes[:, None]].tobytes()
 
 
@@ -54,11 +54,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str = None) -> None
     def tokenize(batches):
         encoder = BatchEncoder(shared.value)
         for batch in batches:
-            ids = [np.frombuffer(x, dtype="<u4") for x in encoder.encode(batch.column(1))]
-            # Two bytes hold the ids of most vocabularies.
-            packed = [(x.astype("<u2") if x.max() < 1 << 16 else x).tobytes() for x in ids]
+            dtype = encoder.smallest_dtype
+            ids = encoder.encode(batch.column(1), dtype)
+            sizes = [len(x) // np.dtype(dtype).itemsize for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array(packed, pa.binary())],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "n_tokens", "ids"],
             )
 
@@ -84,7 +84,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str = None) -> None
         f"{path}/ids"
     )
     by_rank = _ids_by_rank(spark, path)
-    rank_of = np.zeros(by_rank.max(initial=0) + 1, dtype=np.uint32)
+    rank_of = np.zeros(by_rank.max(initial=0) + 1, dtype="<u2" if len(by_rank) <= 1 << 16 else "<u4")
     rank_of[by_rank] = np.arange(len(by_rank))
     ranks = spark.sparkContext.broadcast(rank_of)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-END_OF_DOCUMENT = np.array([0], dtype="<u4").tobytes()
+END_OF_DOCUMENT = 0
 
 # A space after any character that some definition of white space includes.
 _SPACE_AFTER_SPACE = (
@@ -43,6 +43,11 @@ class BatchEncoder:
         self._starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._starts_word[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
 
+    @property
+    def smallest_dtype(self) -> str:
+        """Two bytes hold the ids of most vocabularies."""
+        return "<u2" if len(self._starts_word) <= 1 << 16 else "<u4"
+
     def _ids(self, texts: list) -> list:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in found]
@@ -66,9 +71,10 @@ class BatchEncoder:
             ids[ends[pc.ends_with(words, sign).to_numpy(zero_copy_only=False) & signed] - 1] = self._ids([sign])[0]
         return ids, sizes
 
-    def encode(self, texts: pa.Array) -> list:
-        """For each text (null: empty) its ids and the end-of-document id, as
-        little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array, dtype: str = "<u4") -> list:
+        """For each text (null: empty) its ids and the end-of-document id, as little-endian
+        unsigned integers of `dtype`, by default of 32 bits."""
+        end = np.array([END_OF_DOCUMENT], dtype=dtype).tobytes()
         texts = texts.fill_null("")
         # A space at the end has no word after it.
         whole = pc.or_(pc.match_substring_regex(texts, _SPACE_AFTER_SPACE), pc.ends_with(texts, " "))
@@ -76,7 +82,7 @@ class BatchEncoder:
         words, bounds = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
         first = np.zeros(len(words), dtype=bool)
         first[bounds[:-1]] = True
-        first_ids = [x.tobytes() for x in self._ids(words.filter(pa.array(first)).to_pylist())]
+        first_ids = [x.astype(dtype).tobytes() for x in self._ids(words.filter(pa.array(first)).to_pylist())]
         # The first word of a text has no space before it; its ids are added apart.
         words = pc.binary_join_element_wise("", words, " ").dictionary_encode()
         word = words.indices.to_numpy()
@@ -84,14 +90,14 @@ class BatchEncoder:
         place = np.zeros(len(words.dictionary), dtype=np.int64)
         place[used] = np.arange(len(used))
         ids, sizes = self._word_ids(words.dictionary.take(pa.array(used)))
-        starts = np.cumsum(sizes) - sizes
+        starts, ids = np.cumsum(sizes) - sizes, ids.astype(dtype)
         out = []
         for head, a, b in zip(first_ids, (bounds[:-1] + 1).tolist(), bounds[1:].tolist()):
             own = place[word[a:b]]
             size = sizes[own]
             ends = np.cumsum(size)
             taken = ids[np.repeat(starts[own] - (ends - size), size) + np.arange(size.sum())]
-            out.append(head + taken.tobytes() + END_OF_DOCUMENT)
+            out.append(head + taken.tobytes() + end)
         for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
-            out[i] = self._ids([texts[i].as_py()])[0].tobytes() + END_OF_DOCUMENT
+            out[i] = self._ids([texts[i].as_py()])[0].astype(dtype).tobytes() + end
         return out
