@@ -20,26 +20,45 @@ from farelens.llm.tokens import BatchEncoder, tokenizer_json
 
 # For each control byte, the lengths in bytes of its four ids.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
+# The bits of a number of 0 to 4 bytes.
+OWN_BYTES = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype="<u4")
+# Documents coded at once.
+SLICE = 1000
 
 
-def encode_ranks(ranks: np.ndarray) -> tuple:
-    """(control, data) bytes of unsigned numbers of at most 32 bits."""
-    codes = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    padded = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
-    padded[: len(ranks)] = codes
-    control = padded.reshape(-1, 4) @ np.array([1, 4, 16, 64], dtype=np.uint8)
-    widest = int(codes.max(initial=0)) + 1
-    octets = ranks.view(np.uint8).reshape(-1, ranks.itemsize)[:, :widest]
-    return control.astype(np.uint8).tobytes(), octets[np.arange(widest) <= codes[:, None]].tobytes()
+def encode_ranks(ranks: np.ndarray, sizes: np.ndarray) -> tuple:
+    """Lists of the (control, data) bytes of several documents. Their ranks, unsigned
+    numbers of at most 32 bits, lie one after the other, `sizes` of them each; a size is
+    a multiple of four."""
+    stored = np.ones((len(ranks), ranks.itemsize), dtype=bool)
+    codes = np.zeros(len(ranks), dtype=np.uint8)
+    for octet in range(1, ranks.itemsize):
+        stored[:, octet] = ranks >= 1 << 8 * octet
+        codes += stored[:, octet]
+    # Four codes lie in one number; shifts bring them side by side into its lowest byte.
+    four = codes.view("<u4")
+    control = (four | four >> 6 | four >> 12 | four >> 18).astype(np.uint8)
+    data = np.compress(stored.reshape(-1), ranks.view(np.uint8))
+    quads = np.cumsum(sizes) // 4
+    octets = np.concatenate(([0], np.cumsum(LENGTHS.sum(axis=1)[control])))[quads]
+    return _cut(control.tobytes(), quads), _cut(data.tobytes(), octets)
 
 
-def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The n numbers that encode_ranks has stored."""
-    lengths = LENGTHS[np.frombuffer(control, dtype=np.uint8)].reshape(-1)[:n]
-    octets = np.zeros((n, 4), dtype=np.uint8)
-    widest = int(lengths.max(initial=1))
-    octets[:, :widest][np.arange(widest) < lengths[:, None]] = np.frombuffer(data, dtype=np.uint8)
-    return octets.view("<u4").reshape(-1)
+def decode_ranks(control: bytes, data: bytes) -> np.ndarray:
+    """The numbers that encode_ranks has stored, of one document or of several joined ones."""
+    lengths = LENGTHS[np.frombuffer(control, dtype=np.uint8)].reshape(-1)
+    # Each number is read as four bytes, of which it keeps its own.
+    fours = np.ndarray(len(data), "<u4", data + bytes(3), strides=(1,))
+    return fours[np.cumsum(lengths) - lengths] & OWN_BYTES[lengths]
+
+
+def _cut(joined: bytes, ends: np.ndarray) -> list:
+    return [joined[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
+
+def _filled(sizes: np.ndarray) -> np.ndarray:
+    """Documents are stored with ids 0 after their end, up to a multiple of four."""
+    return -(-sizes // 4) * 4
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str = None) -> None:
@@ -69,9 +88,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str = None) -> None
 
     def count(batches):
         totals = np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            texts = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            found = np.bincount(np.concatenate([np.zeros(0, "<u2"), *(_raw_ids(ids, n) for n, ids in texts)]))
+        for batch in _slices(batches):
+            ids = batch.column(1).to_pylist()
+            width = len(ids[0]) // batch.column(0)[0].as_py()
+            found = np.bincount(np.frombuffer(b"".join(ids), dtype=f"<u{width}"))
             if len(found) > len(totals):
                 found, totals = totals, found
             totals[: len(found)] += found
@@ -89,12 +109,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str = None) -> None
     ranks = spark.sparkContext.broadcast(rank_of)
 
     def encode(batches):
-        for batch in batches:
-            coded = [encode_ranks(ranks.value[_raw_ids(ids, n)])
-                     for n, ids in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        for batch in _slices(batches):
+            sizes, ids = batch.column(1).to_numpy(), batch.column(2).to_pylist()
+            width = len(ids[0]) // sizes[0]
+            filled = _filled(sizes)
+            joined = b"".join(x for own, n in zip(ids, filled.tolist()) for x in (own, bytes(n * width - len(own))))
+            control, data = encode_ranks(ranks.value[np.frombuffer(joined, dtype=f"<u{width}")], filled)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([c for c, _ in coded], pa.binary()),
-                 pa.array([d for _, d in coded], pa.binary())],
+                [batch.column(0), batch.column(1), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
                 ["doc_id", "n_tokens", "control", "data"],
             )
 
@@ -103,8 +125,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str = None) -> None
     ).write.option("compression", "zstd").parquet(f"{path}/documents")
 
 
-def _raw_ids(ids: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(ids, dtype="<u2" if len(ids) == 2 * n else "<u4")
+def _slices(batches):
+    for batch in batches:
+        for i in range(0, batch.num_rows, SLICE):
+            yield batch.slice(i, SLICE)
 
 
 def _ids_by_rank(spark: SparkSession, path: str) -> np.ndarray:
@@ -118,9 +142,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ids = spark.sparkContext.broadcast(_ids_by_rank(spark, path).astype("<u4"))
 
     def decode(batches):
-        for batch in batches:
-            tokens = [ids.value[decode_ranks(c, d, n)].tobytes()
-                      for n, c, d in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))]
+        for batch in _slices(batches):
+            sizes = batch.column(1).to_numpy()
+            tokens = ids.value[decode_ranks(b"".join(batch.column(2).to_pylist()), b"".join(batch.column(3).to_pylist()))].tobytes()
+            firsts = np.cumsum(_filled(sizes)) - _filled(sizes)
+            tokens = [tokens[4 * a:4 * b] for a, b in zip(firsts.tolist(), (firsts + sizes).tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(tokens, pa.binary())], ["doc_id", "n_tokens", "tokens"]
             )

@@ -58,9 +58,10 @@ class BatchEncoder:
         signed = pc.match_substring_regex(words, rf"[\pL\pN][{_SIGNS}]$")
         stems = pc.if_else(signed, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
         # Many words make one text; the ids that begin with a space tell them apart.
-        texts = [stems.dictionary.slice(i, 200) for i in range(0, len(stems.dictionary), 200)]
+        n = len(stems.dictionary)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array([*range(0, n, 200), n], pa.int32()), stems.dictionary), "")
         ids = np.concatenate([np.zeros(0, "<u4"), *(
-            x for i in range(0, len(texts), 100) for x in self._ids(["".join(t.to_pylist()) for t in texts[i:i + 100]])
+            x for i in range(0, len(texts), 100) for x in self._ids(texts.slice(i, 100).to_pylist())
         )])
         starts = np.flatnonzero(self._starts_word[ids])
         stem, signed = stems.indices.to_numpy(), signed.to_numpy(zero_copy_only=False)
@@ -84,16 +85,16 @@ class BatchEncoder:
         first[bounds[:-1]] = True
         first_ids = [x.astype(dtype).tobytes() for x in self._ids(words.filter(pa.array(first)).to_pylist())]
         # The first word of a text has no space before it; its ids are added apart.
-        words = pc.binary_join_element_wise("", words, " ").dictionary_encode()
-        word = words.indices.to_numpy()
-        used = np.unique(word[~first])
-        place = np.zeros(len(words.dictionary), dtype=np.int64)
-        place[used] = np.arange(len(used))
-        ids, sizes = self._word_ids(words.dictionary.take(pa.array(used)))
-        starts, ids = np.cumsum(sizes) - sizes, ids.astype(dtype)
+        words = words.dictionary_encode()
+        word, distinct = words.indices.to_numpy(), words.dictionary
+        used = np.zeros(len(distinct), dtype=bool)
+        used[word[~first]] = True
+        sizes, starts = np.zeros((2, len(distinct)), dtype=np.int64)
+        ids, sizes[used] = self._word_ids(pc.binary_join_element_wise("", distinct.filter(pa.array(used)), " "))
+        starts[used], ids = np.cumsum(sizes[used]) - sizes[used], ids.astype(dtype)
         out = []
         for head, a, b in zip(first_ids, (bounds[:-1] + 1).tolist(), bounds[1:].tolist()):
-            own = place[word[a:b]]
+            own = word[a:b]
             size = sizes[own]
             ends = np.cumsum(size)
             taken = ids[np.repeat(starts[own] - (ends - size), size) + np.arange(size.sum())]

@@ -201,10 +201,12 @@ def test_token_files_round_trip(spark, odd_docs, workdir):
 
 
 def test_byte_lengths_of_large_ranks():
-    ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1], dtype=np.uint32)
-    control, data = token_files.encode_ranks(ranks)
-    assert (len(control), len(data)) == (2, 1 + 1 + 2 + 2 + 3 + 4 + 4)
-    assert (token_files.decode_ranks(control, data, 7) == ranks).all()
+    ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 0], dtype=np.uint32)
+    control, data = token_files.encode_ranks(ranks, np.array([4, 4]))
+    assert [len(c) for c in control] == [1, 1]
+    assert [len(d) for d in data] == [1 + 1 + 2 + 2, 3 + 4 + 4 + 1]
+    assert (token_files.decode_ranks(control[1], data[1]) == ranks[4:]).all()
+    assert (token_files.decode_ranks(b"".join(control), b"".join(data)) == ranks).all()
 
 
 def test_empty_table(spark, no_docs, workdir):
