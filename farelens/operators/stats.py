@@ -1,24 +1,23 @@
 """Distribution statistics, fences, outliers and top-k, usable on any table.
 
-Two kinds of quantile appear:
-  * interpolated (exact_quartiles): position (n - 1) * p of the sorted values,
-    interpolating between neighbours, Spark's percentile();
-  * discrete (iqr fences with exact=True): the smallest value v with at least
-    p * n values <= v, Spark's percentile_disc();
+Three kinds of quantile appear:
+  * interpolated: position (n - 1) * p of the sorted values, interpolating between
+    neighbours, as Spark's percentile() does;
+  * discrete (fences with exact=True): the smallest value v with at least p * n
+    values <= v, as Spark's percentile_disc() does;
   * estimated (approx_quantiles): a value within a rank error, from a mergeable
     sketch, percentile_approx().
 
-Exact quantiles merge a value -> count map per group, so their memory grows with
-the number of distinct values, not rows; that suits amounts in cents. The
-estimated ones keep a fixed-size sketch per group.
+The exact kinds never gather the values in one task. Rows are counted per value, and
+the counts are added up in buckets of neighbouring values. Only the few buckets that
+hold a wanted position are then sorted.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+# The values of a bucket lie within one part in so many of each other.
+BUCKETS_PER_E = 100
 
 
 def column_mean(df: DataFrame, col: str) -> DataFrame:
@@ -26,20 +25,63 @@ def column_mean(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.avg(col).alias(f"mean_{col}"))
 
 
-def quartile_exprs(col, prefix: str = "") -> list:
-    """mean, median, q1, q3 of a column as aggregate expressions (interpolated)."""
-    c = _col(col)
-    quartiles = F.percentile(c, [0.25, 0.5, 0.75])  # one aggregate, used three times
-    return [
-        F.avg(c).alias(f"{prefix}mean"),
-        *[quartiles[i].alias(f"{prefix}{name}") for i, name in ((1, "median"), (0, "q1"), (2, "q3"))],
-    ]
+def value_counts(df: DataFrame, col: str, group=()) -> DataFrame:
+    """How often each value of a column occurs in each group: group, value, n. Nulls
+    are left out."""
+    return df.where(F.col(col).isNotNull()).groupBy(*group, F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _bucket(value: str) -> Column:
+    """A whole number that grows with the value, NaN last. There are at most 300,000."""
+    size = F.floor(F.least(F.log(F.abs(value)), F.lit(1000.0)) * BUCKETS_PER_E) + 1000 * BUCKETS_PER_E
+    # Never null, so that joins on it add no filter that would keep the counts from being reused.
+    return F.coalesce(F.when(F.col(value) < 0, -size).when(F.col(value) > 0, size), F.lit(0).cast("bigint"))
+
+
+def quantiles_of_counts(counts: DataFrame, probs, group=(), discrete: bool = False) -> DataFrame:
+    """Exact quantiles from the result of value_counts: per group n, mean and q, an
+    array with a value for each of `probs`. Without groups there is always one row."""
+    counts = counts.withColumn("bucket", _bucket("value"))
+    whole = Window.partitionBy(*group)
+    upto = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = counts.groupBy(*group, "bucket").agg(F.sum("n").alias("size"), F.sum(F.col("value") * F.col("n")).alias("total"))
+    buckets = buckets.select(
+        *[F.col(g).alias(f"in_{g}") for g in group], F.col("bucket").alias("in_bucket"), "size",
+        (F.sum("size").over(upto) - F.col("size")).alias("before"), F.sum("size").over(whole).alias("n_values"),
+        (F.sum("total").over(whole) / F.sum("size").over(whole)).alias("mean"),
+    )
+    # Positions count from 0; an interpolated one may lie between two values.
+    n = F.col("n_values")
+    places = [F.greatest(F.ceil(n * p) - 1, F.lit(0)).cast("double") if discrete else (n - 1) * F.lit(float(p)) for p in probs]
+    buckets = buckets.withColumn("places", F.array(*places)).where(
+        F.exists("places", lambda x: (F.ceil(x) >= F.col("before")) & (F.floor(x) < F.col("before") + F.col("size"))))
+    same = F.col("bucket") == F.col("in_bucket")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"in_{g}"))
+    sorted_ = Window.partitionBy(*group, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = counts.join(buckets, same).withColumn("end", F.col("before") + F.sum("n").over(sorted_))
+
+    def value_at(place):
+        return F.max(F.when((place < F.col("end")) & (place >= F.col("end") - F.col("n")), F.col("value")))
+
+    found = found.groupBy(*group).agg(
+        F.coalesce(F.max("n_values"), F.lit(0)).alias("n"), F.max("mean").alias("mean"), F.max("places").alias("places"),
+        F.array(*[value_at(F.floor(F.col("places")[i])) for i in range(len(probs))]).alias("low"),
+        F.array(*[value_at(F.ceil(F.col("places")[i])) for i in range(len(probs))]).alias("high"),
+    )
+    return found.select(*group, "n", "mean", F.transform("low", lambda low, i: F.when(
+        low == F.get("high", i), low).otherwise(low + (F.get("places", i) % 1) * (F.get("high", i) - low))).alias("q"))
+
+
+def mean_and_quartiles(df: DataFrame, col: str, group=()) -> DataFrame:
+    """Per group n, mean, median, q1 and q3 (interpolated) of a column."""
+    found = quantiles_of_counts(value_counts(df, col, group), (0.25, 0.5, 0.75), group)
+    return found.select(*group, "n", "mean", *[F.col("q")[i].alias(name) for i, name in ((1, "median"), (0, "q1"), (2, "q3"))])
 
 
 def exact_quartiles(df: DataFrame, col: str) -> DataFrame:
-    """Exact interpolated q1, median and q3 of a column, in one aggregate."""
-    quartiles = F.percentile(col, [0.25, 0.5, 0.75])
-    return df.agg(*[quartiles[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    """Exact interpolated q1, median and q3 of a column; one row."""
+    return mean_and_quartiles(df, col).select("q1", "median", "q3")
 
 
 def accuracy_for(rel_error: float) -> int:
@@ -71,21 +113,19 @@ def quantile_name(p: float) -> str:
     return "q_" + f"{p:g}".replace(".", "_")
 
 
-def discrete_quartile_exprs(col: str, prefix: str = "") -> list:
-    """q1 and q3 of a column as the smallest values with at least 1/4 and 3/4
-    of the values at or below them (aggregate expressions)."""
-    return [
-        F.expr(f"percentile_disc(0.25) WITHIN GROUP (ORDER BY `{col}`)").alias(f"{prefix}q1"),
-        F.expr(f"percentile_disc(0.75) WITHIN GROUP (ORDER BY `{col}`)").alias(f"{prefix}q3"),
-    ]
+def discrete_quartiles(counts: DataFrame, group=()) -> DataFrame:
+    """Per group q1 and q3 of value_counts, as the smallest values with at least 1/4 and
+    3/4 of the values at or below them."""
+    found = quantiles_of_counts(counts, (0.25, 0.75), group, discrete=True)
+    return found.select(*group, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
 
 
-def fence_exprs(prefix: str = "", factor: float = 1.5) -> list:
-    """lower_fence and upper_fence from columns <prefix>q1 and <prefix>q3."""
-    q1, q3 = F.col(f"{prefix}q1"), F.col(f"{prefix}q3")
+def fence_exprs(factor: float = 1.5) -> list:
+    """lower_fence and upper_fence from columns q1 and q3."""
+    q1, q3 = F.col("q1"), F.col("q3")
     return [
-        (q1 - F.lit(factor) * (q3 - q1)).alias(f"{prefix}lower_fence"),
-        (q3 + F.lit(factor) * (q3 - q1)).alias(f"{prefix}upper_fence"),
+        (q1 - F.lit(factor) * (q3 - q1)).alias("lower_fence"),
+        (q3 + F.lit(factor) * (q3 - q1)).alias("upper_fence"),
     ]
 
 
@@ -99,12 +139,12 @@ def iqr_fences(df: DataFrame, col: str, factor: float = 1.5, exact: bool = True,
     """
     c = F.col(col)
     if exact:
-        q = df.agg(*discrete_quartile_exprs(col))
+        q = discrete_quartiles(value_counts(df, col))
     else:
         q = df.agg(F.percentile_approx(c, [0.25, 0.75], accuracy_for(rel_error)).alias("_q")).select(
             F.get(F.col("_q"), 0).alias("q1"), F.get(F.col("_q"), 1).alias("q3")
         )
-    return q.select("q1", "q3", *fence_exprs(factor=factor))
+    return q.select("q1", "q3", *fence_exprs(factor))
 
 
 def iqr_outliers(df: DataFrame, col: str, fences: DataFrame) -> DataFrame:
@@ -122,6 +162,15 @@ def iqr_outliers(df: DataFrame, col: str, fences: DataFrame) -> DataFrame:
     return df.withColumn("side", side).where(F.col("side").isNotNull())
 
 
+def top_exact_outliers(df: DataFrame, col: str, k: int) -> DataFrame:
+    """The k largest values outside the exact fences of a column, repeats kept. Fences
+    and values come from the same counts, so df is read once."""
+    counts = value_counts(df, col)
+    fences = discrete_quartiles(counts).select(*fence_exprs())
+    repeated = counts.select(F.explode(F.array_repeat("value", F.least("n", F.lit(k)).cast("int"))).alias(col))
+    return iqr_outliers(repeated, col, fences).select(col).orderBy(F.desc(col)).limit(k)
+
+
 def top_k(df: DataFrame, by: str, k: int, tie_break=()) -> DataFrame:
     """The k rows with the largest `by`, ties broken by ascending `tie_break`.
 

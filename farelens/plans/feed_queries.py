@@ -20,7 +20,7 @@ TOP_K = 10
 def feed_tip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tip mean, median and quartiles (interpolated) over parsed feed rows."""
     rows = feed_ops.feed_parsed(trip_feed_table(spark, tables_dir))
-    return rows.agg(*stats.quartile_exprs("tip_amount")).select(
+    return stats.mean_and_quartiles(rows, "tip_amount").select(
         F.col("mean").alias("mean_tip"), F.col("median").alias("median_tip"), "q1", "q3"
     )
 
@@ -48,10 +48,7 @@ FEED_TOP_DRIVERS_PER_MILE_MEAN_SQL = FEED_VIEWS_SQL + (
 
 def feed_top_total_outliers_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten largest IQR outliers of total_amount over the typed feed, exact quartiles."""
-    rows = feed_ops.feed_parsed(trip_feed_table(spark, tables_dir)).select("total_amount")
-    fences = stats.iqr_fences(rows, "total_amount", exact=True)
-    out = stats.iqr_outliers(rows, "total_amount", fences).select("total_amount")
-    return out.orderBy(F.desc("total_amount")).limit(TOP_K)
+    return stats.top_exact_outliers(feed_ops.feed_parsed(trip_feed_table(spark, tables_dir)), "total_amount", TOP_K)
 
 
 FEED_TOP_TOTAL_OUTLIERS_EXACT_SQL = FEED_VIEWS_SQL + (

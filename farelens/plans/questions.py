@@ -59,8 +59,7 @@ def top_drivers_per_mile(trips: DataFrame, k: int = 10, agg_name: str = "mean")
 
 def tip_summary(trips: DataFrame) -> DataFrame:
     """Mean, median, q1 and q3 (interpolated) of the tip over parsed trips; one row."""
-    parsed = cleaning.parsed_trips(trips)
-    return parsed.agg(*stats.quartile_exprs("tip_amount")).select(
+    return stats.mean_and_quartiles(cleaning.parsed_trips(trips), "tip_amount").select(
         F.col("mean").alias("mean_tip"), F.col("median").alias("median_tip"), "q1", "q3"
     )
 
@@ -75,4 +74,6 @@ def outliers(trips: DataFrame, col: str = "total_amount", exact: bool = True) ->
 def top_outliers(trips: DataFrame, col: str = "total_amount", k: int = 10, exact: bool = False) -> DataFrame:
     """The k largest IQR outliers of `col`, duplicates kept. exact=False takes
     the quartiles from a 1% rank-error sketch, as the saved outlier job does."""
-    return outliers(trips, col, exact).select(col).orderBy(F.desc(col)).limit(k)
+    if exact:
+        return stats.top_exact_outliers(cleaning.parsed_trips(trips), col, k)
+    return outliers(trips, col, exact=False).select(col).orderBy(F.desc(col)).limit(k)

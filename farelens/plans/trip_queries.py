@@ -565,9 +565,10 @@ TOP_TOTAL_AMOUNTS_SQL = TRIP_VIEWS_SQL + "SELECT total_amount FROM parsed ORDER
 def tip_summary_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tip mean, median and quartiles separately for cash and card trips."""
     parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
-    return parsed.groupBy(is_cash("payment_type").alias("is_cash")).agg(
-        F.count(F.lit(1)).alias("n"), *stats.quartile_exprs("tip_amount")
-    ).select("is_cash", "n", F.col("mean").alias("mean_tip"), F.col("median").alias("median_tip"), "q1", "q3")
+    parsed = parsed.select(is_cash("payment_type").alias("is_cash"), "tip_amount")
+    return stats.mean_and_quartiles(parsed, "tip_amount", ["is_cash"]).select(
+        "is_cash", "n", F.col("mean").alias("mean_tip"), F.col("median").alias("median_tip"), "q1", "q3"
+    )
 
 
 TIP_SUMMARY_BY_PAYMENT_SQL = TRIP_VIEWS_SQL + (
@@ -580,9 +581,9 @@ TIP_SUMMARY_BY_PAYMENT_SQL = TRIP_VIEWS_SQL + (
 def tip_summary_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tip mean, median and quartiles for each pickup hour."""
     parsed = rates.with_pickup_hour(cleaning.parsed_trips(_trips(spark, tables_dir)))
-    return parsed.groupBy("pickup_hour").agg(
-        F.count(F.lit(1)).alias("n"), *stats.quartile_exprs("tip_amount")
-    ).select("pickup_hour", "n", F.col("mean").alias("mean_tip"), F.col("median").alias("median_tip"), "q1", "q3")
+    return stats.mean_and_quartiles(parsed, "tip_amount", ["pickup_hour"]).select(
+        "pickup_hour", "n", F.col("mean").alias("mean_tip"), F.col("median").alias("median_tip"), "q1", "q3"
+    )
 
 
 TIP_SUMMARY_BY_HOUR_SQL = TRIP_VIEWS_SQL + (
@@ -593,19 +594,23 @@ TIP_SUMMARY_BY_HOUR_SQL = TRIP_VIEWS_SQL + (
 )
 
 
-def column_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean and interpolated quartiles of distance and each money column.
+def _values_by_column(trips: DataFrame, cols) -> DataFrame:
+    """column_name and value for every amount of parsed trips."""
+    return cleaning.parsed_trips(trips).select(*cols).unpivot([], list(cols), "column_name", "value")
 
-    All seven columns are summarised in one aggregate over one scan, then
-    unpivoted to one row per column.
-    """
-    parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
-    aggs = []
-    for c in AMOUNT_FIELDS:
-        aggs.append(F.count(c).alias(f"{c}__n"))
-        aggs += stats.quartile_exprs(c, prefix=f"{c}__")
-    wide = parsed.agg(*aggs)
-    return audit.unpivot(wide, AMOUNT_FIELDS, "column_name", ["n", "mean", "q1", "median", "q3"])
+
+def _every_column(found: DataFrame, cols) -> DataFrame:
+    """found with a row for each column, also for those without values."""
+    names = found.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left")
+
+
+def column_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and interpolated quartiles of distance and each money column, one row per
+    column, all from one scan."""
+    found = stats.mean_and_quartiles(_values_by_column(_trips(spark, tables_dir), AMOUNT_FIELDS), "value", ["column_name"])
+    return _every_column(found, AMOUNT_FIELDS).select(
+        "column_name", F.coalesce("n", F.lit(0)).alias("n"), "mean", "q1", "median", "q3")
 
 
 COLUMN_STATISTICS_SQL = TRIP_VIEWS_SQL + " UNION ALL ".join(
@@ -636,11 +641,9 @@ def approx_tip_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact discrete quartiles and 1.5 IQR fences of total_amount and tip_amount."""
-    parsed = cleaning.parsed_trips(_trips(spark, tables_dir))
     cols = ("total_amount", "tip_amount")
-    quartiles = parsed.agg(*[e for c in cols for e in stats.discrete_quartile_exprs(c, prefix=f"{c}__")])
-    wide = quartiles.select("*", *[e for c in cols for e in stats.fence_exprs(prefix=f"{c}__")])
-    return audit.unpivot(wide, cols, "column_name", ["q1", "q3", "lower_fence", "upper_fence"])
+    counts = stats.value_counts(_values_by_column(_trips(spark, tables_dir), cols), "value", ["column_name"])
+    return _every_column(stats.discrete_quartiles(counts, ["column_name"]), cols).select("column_name", "q1", "q3", *stats.fence_exprs())
 
 
 def _fences_sql(c: str) -> str:

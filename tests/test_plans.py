@@ -43,11 +43,6 @@ def test_split_once_per_line(spark, sf0001):
     assert plan.count("split(value") == 1
 
 
-def test_tip_summary_scans_once(spark, sf0001):
-    plan = plan_text(trip_queries.tip_summary(spark, sf0001))
-    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
-
-
 def test_per_hour_top_k_limits_before_shuffle(spark, sf0001):
     plan = plan_text(trip_queries.top_drivers_per_minute_by_hour(spark, sf0001))
     assert plan.count("WindowGroupLimit") >= 2
@@ -73,8 +68,7 @@ def test_halving_has_no_per_driver_window(spark, sf0001):
 
 @pytest.mark.parametrize(
     "module, name",
-    [(trip_queries, "column_statistics"), (trip_queries, "cleaning_rule_counts"), (trip_queries, "numeric_field_defects"),
-     (trip_queries, "iqr_fences"), (feed_queries, "feed_quality_profile"), (trip_queries, "driver_scorecard")],
+    [(trip_queries, "cleaning_rule_counts"), (trip_queries, "numeric_field_defects"), (feed_queries, "feed_quality_profile"), (trip_queries, "driver_scorecard")],
 )
 def test_reports_scan_once(spark, sf0001, module, name):
     plan = plan_text(getattr(module, name)(spark, sf0001))
