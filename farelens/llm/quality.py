@@ -91,16 +91,16 @@ def jensen_shannon(a, b) -> Column:
     return let(shares(a), lambda p: let(shares(b), lambda q: divergence(p, q)))
 
 
-def language_references(docs: DataFrame, least_share: float = 0.001, common_words: int = 12) -> DataFrame:
-    """(lang, common, word_counts, class_counts) over all documents of each language that
-    at least `least_share` of the documents are in: so at most 1 / least_share rows.
+def language_references(docs: DataFrame, least_chars: int = 5000, common_words: int = 12) -> DataFrame:
+    """(lang, common, word_counts, class_counts) over all documents of each language with at
+    least `least_chars` characters of text; less says little about what is usual.
 
     The common words come from a mergeable top-k sketch, so no task holds the vocabulary.
     """
     rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").cast("string").alias("lang"), "text")
-    classes = rows.select("lang", class_counts("text").alias("c")).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.array(*[F.sum(F.col("c")[i]) for i in range(len(CHARACTER_CLASSES))]).alias("class_counts"))
-    classes = classes.where(F.col("n_docs") >= least_share * docs.select(F.count(F.lit(1))).scalar())
+    classes = rows.select("lang", F.length("text").alias("n_chars"), class_counts("text").alias("c")).groupBy("lang").agg(
+        F.sum("n_chars").alias("n_chars"), F.array(*[F.sum(F.col("c")[i]) for i in range(len(CHARACTER_CLASSES))]).alias("class_counts"))
+    classes = classes.where(F.col("n_chars") >= least_chars)
     counted = rows.select("lang", F.explode(words("text")).alias("word")).groupBy("lang").agg(
         F.expr(f"approx_top_k(word, {common_words}, 10000)").alias("top"), F.count(F.lit(1)).alias("n_words"))
     return classes.join(counted, "lang").select(
@@ -114,37 +114,44 @@ def quality_rules(docs: DataFrame, references: DataFrame = None, max_class_dista
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (under 20 words, or over 30% of them in repeated windows), class_distance,
-    word_distance and kept. A distance is null where the language has no reference or the
-    text is below the minimum length; then its test passes. Null texts have no words.
+    word_distance and kept. A document whose language is null or has no reference is judged
+    by the reference closest to it: the one with the smallest word_distance, then
+    class_distance. A distance is null where the text is below the minimum length or there
+    are no references at all; then its test passes. Null texts have no words.
     """
     known = (language_references(docs) if references is None else references).collect()
-    reference = F.lit(None)
+    value = lambda r: F.struct(*[F.array(*map(F.lit, r[c])).alias(c) for c in ("common", "class_counts", "word_counts")])
+    usual = F.array(*map(value, known)).cast("array<struct<common:array<string>,class_counts:array<double>,word_counts:array<double>>>")
     if known:
-        value = lambda r: F.struct(*[F.array(*map(F.lit, r[c])).alias(c) for c in ("common", "class_counts", "word_counts")])
-        reference = F.create_map(*[x for r in known for x in (F.lit(r["lang"]), value(r))])[F.col("lang").cast("string")]
-    else:
-        reference = reference.cast("struct<common:array<string>,class_counts:array<double>,word_counts:array<double>>")
+        own = F.create_map(*[x for r in known for x in (F.lit(r["lang"]), value(r))])[F.col("lang").cast("string")]
+        usual = F.when(own.isNotNull(), F.array(own)).otherwise(usual)
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), reference.alias("usual"))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), usual.alias("usual"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    classes = F.when(F.length("text") >= min_chars, class_counts("text"))
+
+    def distances(text, n, classes, usual):
+        counts = let(common_word_counts(text, usual["common"]), lambda c: with_others(c, n))
+        return F.struct(
+            F.when(n >= min_words, jensen_shannon(counts, usual["word_counts"])).alias("word_distance"),
+            F.when(classes.isNotNull(), jensen_shannon(classes, usual["class_counts"])).alias("class_distance"),
+        )
+
     measured = let(words("text"), lambda w: let(spaced(w), lambda s: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
         F.when(F.size(w) > 0, F.length(s) - 2 * F.size(w)).otherwise(0).cast("bigint").alias("word_chars"),
         repeated_words(w).cast("bigint").alias("n_repeat_words"),
-        F.when(F.size(w) >= min_words, jensen_shannon(
-            let(common_word_counts(s, F.col("usual.common")), lambda c: with_others(c, F.size(w))), F.col("usual.word_counts")
-        )).alias("word_distance"),
+        let(classes, lambda c: F.array_min(F.transform("usual", lambda u: distances(s, F.size(w), c, u)))).alias("closest"),
     )))
     rows = rows.select(
         "doc_id", measured.alias("m"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
-        F.when(F.length("text") >= min_chars, jensen_shannon(class_counts("text"), F.col("usual.class_counts"))).alias("class_distance"),
     )
     rows = rows.select(
         "doc_id", "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
         ((F.col("m.n_words") < 20) | (100 * F.col("m.n_repeat_words") > 30 * F.col("m.n_words"))).alias("base_failed"),
-        "class_distance", "m.word_distance",
+        "m.closest.class_distance", "m.closest.word_distance",
     )
     usual = (F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
     return rows.withColumn("kept", ~F.col("base_failed") & usual)

@@ -120,6 +120,21 @@ def test_quality_measures(odd_docs):
     assert not any(r.kept for r in rows if r.base_failed) and all(r.kept is not None for r in rows)
 
 
+def test_documents_without_a_reference_are_judged_by_the_closest(spark):
+    # Made-up texts: two languages, the second in one of 3,001 documents, and symbol noise.
+    usual = lambda common, k: " ".join(f"{common[i % len(common)]} {chr(97 + i * k % 26)}{chr(97 + i * i % 23)}lo{'.' * (i % 9 == 0)}" for i in range(900))
+    first, second = usual(["the", "of", "and", "to"], 3), usual(["y", "o", "wedi", "yn"], 5)
+    noise = "&&& *** $$$ " * 40 + " ".join(f"<{i}>" for i in range(500))
+    rows = [(i, "", "en") for i in range(2990)] + [(i, first, "en") for i in range(2990, 3000)]
+    rows += [(3000, second, "cy"), (3001, first, None), (3002, second, None), (3003, noise, None), (3004, noise[:1500], "xx")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.lang for r in quality.language_references(docs).collect()} == {"en", "cy"}
+    found = {r.doc_id: r for r in quality.quality_rules(docs).where("doc_id >= 2999").collect()}
+    assert {d: r.kept for d, r in found.items()} == {2999: True, 3000: True, 3001: True, 3002: True, 3003: False, 3004: False}
+    assert not found[3003].base_failed and found[3003].class_distance > 0.2
+    assert found[3001].word_distance == found[2999].word_distance and found[3002].word_distance == found[3000].word_distance
+
+
 def test_equal_texts_have_equal_trees_and_edits_are_located(spark, odd_docs):
     prints = odd_docs.select(F.coalesce("text", F.lit("")).alias("text"), merkle.merkle_tree("text").alias("t"))
     rows = prints.select("text", merkle.fingerprint("t").alias("f"), merkle.likeness("t", "t").alias("same")).collect()
