@@ -27,10 +27,19 @@ def unseen_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    found = simhash.near_duplicates(docs, shingle=4, max_distance=4)
-    others = found.where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, since a doc_id can be null or repeated.
+    They are written with it, as a second reading could number them otherwise.
+    """
+    path = new_run_dir(spark, "numbered_documents")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"), shingle=4, max_distance=4)
+    groups = found.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
+    kept = groups.groupBy("component_id").agg(first.alias("row_number"))
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

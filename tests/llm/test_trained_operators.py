@@ -60,6 +60,15 @@ def test_pipeline_stages_take_odd_and_empty_documents(spark, sf0001, name, stage
         assert (found.count() > 0) == bool(given)
 
 
+def test_one_row_of_each_group_stays(spark, sf0001):
+    # Made-up texts: copies under one doc_id, without a doc_id, and under several.
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue", "grey")]
+    ids = [(5, 0), (5, 0), (None, 1), (None, 1), (9, 2), (7, 2), (None, 2), (7, 3)]
+    docs = spark.createDataFrame([(d, texts[t], "en", "a", 400) for d, t in ids], "doc_id bigint, text string, lang string, source string, n_chars int")
+    found = [(r.doc_id, texts.index(r.text)) for r in corpus_pipeline.one_of_each_group(spark, docs, sf0001).collect()]
+    assert sorted(found, key=lambda r: r[1]) == [(5, 0), (None, 1), (7, 2), (7, 3)]
+
+
 def test_pipeline_on_a_whole_table(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001)
     assert rows.where("length > 1024 OR length * 4 != octet_length(tokens)").count() == 0
