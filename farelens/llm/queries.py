@@ -37,24 +37,27 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document before and after an edit, and their likeness.
 
     The edit replaces the last third of a document by the start of the document with the
-    next smaller doc_id (for the smallest: the largest). near_edited and near_next compare
+    next smaller doc_id (for the smallest: the largest). Null is the smallest, and rows with
+    equal doc_ids follow their places in the files. near_edited and near_next compare
     the document's tree with that of the edited text and that of the other document.
     """
-    docs = documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # A doc_id can be null or repeated; with its place in the files each row has a key of its own.
+    docs = documents(spark, tables_dir).select(
+        F.struct("doc_id", "_metadata.file_path", "_metadata.row_index").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     # Only ids and lengths are ordered; the last id of each range partition is handed on.
-    ids = in_order(docs.select("doc_id", F.length("text").alias("n_chars")), "doc_id")
+    ids = in_order(docs.select("row", F.length("text").alias("n_chars")), "row")
     before = F.coalesce(F.lag("last").over(Window.orderBy("part")), F.max("last").over(Window.partitionBy()))
-    parts = ids.groupBy("part").agg(F.max("doc_id").alias("last")).select("part", before.alias("before"))
-    previous = F.coalesce(F.lag("doc_id").over(Window.partitionBy("part").orderBy("doc_id")), "before")
+    parts = ids.groupBy("part").agg(F.max("row").alias("last")).select("part", before.alias("before"))
+    previous = F.coalesce(F.lag("row").over(Window.partitionBy("part").orderBy("row")), "before")
     wanted = ids.join(parts, "part").select(
-        F.col("doc_id").alias("for_id"), previous.alias("doc_id"), "n_chars", F.floor(F.col("n_chars") / 3).cast("int").alias("tail")
+        F.col("row").alias("for_row"), previous.alias("row"), "n_chars", F.floor(F.col("n_chars") / 3).cast("int").alias("tail")
     )
-    given = docs.join(wanted, "doc_id").select(
-        F.col("for_id").alias("doc_id"), "n_chars", "tail", F.substring("text", F.lit(1), F.col("tail")).alias("start"),
+    given = docs.join(wanted, "row").select(
+        F.col("for_row").alias("row"), "n_chars", "tail", F.substring("text", F.lit(1), F.col("tail")).alias("start"),
         merkle.merkle_tree("text").alias("next_tree"),
     )
-    both = docs.join(given, "doc_id").select(
-        "doc_id", F.col("n_chars").cast("bigint").alias("n_chars"), "text", "next_tree",
+    both = docs.join(given, "row").select(
+        "row.doc_id", F.col("n_chars").cast("bigint").alias("n_chars"), "text", "next_tree",
         F.concat(F.substring("text", F.lit(1), F.col("n_chars") - F.col("tail")), "start").alias("edited"),
     )
     trees = both.select("doc_id", "n_chars", "next_tree", F.sha2("edited", 256).alias("edited_sha256"),

@@ -1,6 +1,7 @@
 """Operators with an exact result, against plain Python over the same rows."""
 
 import collections
+import hashlib
 import re
 
 import numpy as np
@@ -9,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farelens.llm import components, lines, merkle, mixing, packing, passages, quality, simhash, token_files, tokens
+from farelens.llm import components, lines, merkle, mixing, packing, passages, quality, queries, simhash, token_files, tokens
 from tests.llm.conftest import ROWS
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -147,6 +148,15 @@ def test_equal_texts_have_equal_trees_and_edits_are_located(spark, odd_docs):
     assert row.likeness == pytest.approx(8 / 11)
 
 
+def test_every_row_is_edited_with_the_one_before(spark, workdir):
+    # Made-up texts, some without a doc_id or with the same one.
+    rows = [(None, "a" * 9), (None, "b" * 9), (4, "c" * 9), (4, "d" * 9), (4, "d" * 9), (7, "e" * 9)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).write.parquet(f"{workdir}/documents.parquet")
+    found = [(r.doc_id, r.edited_sha256) for r in queries.document_fingerprints(spark, workdir).collect()]
+    expected = [(d, hashlib.sha256((t[:6] + rows[i - 1][1][:3]).encode()).hexdigest()) for i, (d, t) in enumerate(rows)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_targets_share_all_words_below_the_cap(spark, odd_docs):
     sizes = {"a": 100, "b": 1000, "c": 5, None: 400}
     rows = spark.createDataFrame(list(sizes.items()), "source string, size bigint")
