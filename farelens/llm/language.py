@@ -20,6 +20,9 @@ _DISCOUNT = 0.75
 # The posterior of a text counts this many characters at most, so that long texts
 # do not all have a score of 1.
 _SCORED_CHARACTERS = 20
+# Languages that share tables. Each n-gram takes a cell per language of its table, so with
+# tables of bounded width memory grows with the number of languages, not with its square.
+TABLE_LANGUAGES = 16
 
 
 def ngram_hashes(codes: np.ndarray, at: np.ndarray) -> list:
@@ -32,15 +35,14 @@ def ngram_hashes(codes: np.ndarray, at: np.ndarray) -> list:
     return out
 
 
-class LanguageModels:
-    """For each order n, `keys[n]` are sorted n-gram hashes and `logs[n]` their log
+class _Table:
+    """The models of a few languages. For each order n, `keys[n]` are sorted n-gram hashes and `logs[n]` their log
     probabilities per language. `context_keys` and `context_logs` hold the weight that
     a context leaves to the next lower order, for n-grams that no language has."""
 
-    def __init__(self, grams: pd.DataFrame):
-        """grams: lang, gram (ORDER characters, spaces as word boundaries) and uses."""
+    def __init__(self, grams: pd.DataFrame, n_characters: int):
+        """n_characters: how many different characters there are in all languages."""
         self.languages = sorted(grams["lang"].unique())
-        self.limits = {lang: np.inf for lang in self.languages}
         counts = {}
         for lang, own in grams.groupby("lang"):
             counts[lang] = [own.set_index("gram")["uses"].astype(float)]
@@ -53,7 +55,7 @@ class LanguageModels:
             index = pd.Index(sorted(set().union(*(c[n].index for c in counts.values()))))
             contexts = pd.Index(index.str[:-1].unique())
             chances, left = np.zeros((len(index), len(counts))), np.ones((len(contexts), len(counts)))
-            below = lower[lower_index.get_indexer(index.str[1:])] if n else np.full(chances.shape, 1 / (len(index) + 1))
+            below = lower[lower_index.get_indexer(index.str[1:])] if n else np.full(chances.shape, 1 / (n_characters + 1))
             for k, lang in enumerate(self.languages):
                 own = counts[lang][n]
                 by_context = own.groupby(own.index.str[:-1])
@@ -66,7 +68,7 @@ class LanguageModels:
             self._store(self.keys, self.logs, index, chances, n + 1)
             self._store(self.context_keys, self.context_logs, contexts, left, n)
         # A character that no language has seen shares what the single characters leave.
-        self.floor = self.context_logs[0][0] - np.log(len(self.keys[0]) + 1)
+        self.floor = self.context_logs[0][0] - np.log(n_characters + 1)
 
     @staticmethod
     def _store(keys: list, logs: list, index: pd.Index, values: np.ndarray, n: int):
@@ -101,6 +103,23 @@ class LanguageModels:
         totals = [np.bincount(word, -logs[:, k], len(words)) for k in range(len(self.languages))]
         return np.stack([*totals, np.bincount(word, minlength=len(words))], axis=1)
 
+
+class LanguageModels:
+    """The models of all languages, and the rejection limit of each."""
+
+    def __init__(self, grams: pd.DataFrame):
+        """grams: lang, gram (ORDER characters, spaces as word boundaries) and uses."""
+        self.languages = sorted(grams["lang"].unique())
+        self.limits = {lang: np.inf for lang in self.languages}
+        n_characters = grams["gram"].str[-1].nunique()
+        self.tables = [_Table(grams[grams["lang"].isin(self.languages[i:i + TABLE_LANGUAGES])], n_characters)
+                       for i in range(0, len(self.languages), TABLE_LANGUAGES)]
+
+    def word_costs(self, words: list) -> np.ndarray:
+        """As for one table, with the languages of all."""
+        costs = [table.word_costs(words) for table in self.tables]
+        return np.concatenate([*(c[:, :-1] for c in costs), costs[0][:, -1:]], axis=1)
+
     def text_costs(self, texts: pa.Array):
         """Per text, the cross-entropy per character under each language (nats), and its
         number of characters; 0 if it has no letter."""
@@ -125,18 +144,16 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray):
     return place, keys[place] == wanted
 
 
-def train_language_models(docs: DataFrame, per_language: int = 1000, least_share: float = 0.001,
-                          accepted: float = 0.999) -> LanguageModels:
+def train_language_models(docs: DataFrame, per_language: int = 1000, accepted: float = 0.999) -> LanguageModels:
     """Learn from the `text` and `lang` of docs, or return None if no row has both.
 
-    The models are fitted on a bounded sample: about `per_language` whole documents of
-    each language that at least `least_share` of the labelled documents are in. Only
-    its counts of character n-grams come to the driver. `accepted` is the share of a
+    Every language with a letter to learn from gets a model, fitted on a bounded sample:
+    about `per_language` whole documents, or all if there are fewer. Only its counts of
+    character n-grams come to the driver. `accepted` is the share of a
     language's sample that its rejection limit lets through.
     """
-    docs = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().where(
-        F.col("count") >= least_share * docs.select(F.count(F.lit(1))).scalar()).collect()}
+    docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
+    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])[F.col("lang")]

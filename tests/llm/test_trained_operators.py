@@ -29,6 +29,21 @@ def test_language_of_odd_texts(odd_docs, no_docs):
     assert {r.lang_pred for r in language.identify_languages(odd_docs, None).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    # Made-up texts: one document of 2,001 is in a second language.
+    rows = [(i, "the end of the long road", "en") for i in range(2000)] + [(2000, "mae hi yn bwrw glaw yng nghymru", "cy")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    models = language.train_language_models(docs)
+    assert models.languages == ["cy", "en"]
+    found = language.identify_languages(docs.where("doc_id >= 1999"), models).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1999: "en", 2000: "cy"}
+    monkeypatch.setattr(language, "TABLE_LANGUAGES", 1)
+    apart = language.train_language_models(docs)
+    assert len(apart.tables) == 2
+    some = ["the", "glaw", "road", "ñandú"]
+    assert apart.word_costs(some) == pytest.approx(models.word_costs(some), rel=1e-5)
+
+
 def test_quality_of_odd_texts(spark, odd_docs, no_docs):
     stats = classifier.document_statistics(odd_docs)
     labels = spark.createDataFrame([(1, 1), (6, 0), (9, None), (99, 1)], "doc_id bigint, label int")
