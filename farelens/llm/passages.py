@@ -8,8 +8,8 @@ it has the same words as a window anywhere else. This takes three passes:
      so there are few. Anchors that occur once are settled: so are their windows.
   2. The windows whose anchors recur are compared by hash themselves. Those found
      twice confirm a recurring passage.
-  3. The confirmed passages are compiled into Aho-Corasick automata of bounded size, and
-     the documents that hold any are streamed through them to locate every occurrence.
+  3. The hashes show where a document holds confirmed passages. Their texts are compiled
+     into Aho-Corasick automata of bounded size, which mark the words in that document.
 
 Documents are dealt into blocks of bounded size. For a comparison, a block sends each of
 its hashes once (twice if it has it more than once) to the shard of that hash, and
