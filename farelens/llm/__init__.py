@@ -14,6 +14,9 @@ of the repository, chains five of them; queries.py applies each to a whole table
   classifier.py   a trained quality score
   passages.py     removal of passages that occur more than once
   token_files.py  token ids in compact files
+  infill.py       texts rearranged for filling gaps in the middle
+  whitening.py    leading principal components of embeddings, with variance 1
+  token_counts.py numbers of tokens without token ids
 """
 
 import sys

@@ -8,7 +8,8 @@ and counts, so that results stay small beside the corpus.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.llm import classifier, language, lines, merkle, mixing, packing, passages, quality, simhash, token_files
+from farelens.llm import (classifier, infill, language, lines, merkle, mixing, packing, passages, quality, simhash, token_counts,
+                          token_files, whitening)
 from farelens.llm.common import checkpointed, documents, in_order, running_total
 from farelens.streaming.workspace import new_run_dir
 
@@ -127,3 +128,41 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(documents(spark, tables_dir), path)
     found = token_files.read_token_files(spark, path).select("doc_id", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
     return running_total(checkpointed(found), "doc_id", "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling gaps, with checksums of the new text
+    and of the text restored from it."""
+    changed = infill.fill_in_middle(documents(spark, tables_dir))
+    return changed.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infill.original_text("text", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading eight whitened components of every embedding, one row for each.
+
+    Entries are brought to whole numbers first, so that sums are exact. deviation is the
+    squared distance from the mean times n squared, and null where it exceeds a long.
+    """
+    raw = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(whitening.is_usable("embedding"))
+    whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    vectors = raw.select("vec_id", whole.alias("vector"))
+    model = whitening.fit_whitening(vectors, components=8)
+    if model is None:
+        model = whitening.Whitening(1, [0])
+    n = F.lit(model.n).cast("bigint")
+    away = F.zip_with("vector", F.array(*[F.lit(s).cast("bigint") for s in model.sums]), lambda x, s: n * x - s)
+    deviation = F.aggregate(away, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    found = model.transform(vectors.where(F.size("vector") == len(model.sums)).withColumn("deviation", deviation))
+    share = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(share, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds 512 tokens."""
+    return token_counts.count_tokens(documents(spark, tables_dir)).withColumn("over_limit", F.col("n_tokens") > 512)
