@@ -13,7 +13,7 @@ the counts are added up in buckets of neighbouring values. Only the few buckets
 hold a wanted position are then sorted.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The values of a bucket lie within one part in so many of each other.
@@ -25,52 +25,47 @@ def column_mean(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.avg(col).alias(f"mean_{col}"))
 
 
-def value_counts(df: DataFrame, col: str, group=()) -> DataFrame:
-    """How often each value of a column occurs in each group: group, value, n. Nulls
-    are left out."""
-    return df.where(F.col(col).isNotNull()).groupBy(*group, F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+# A whole number that grows with the value, NaN last. There are at most 300,000. It is never
+# null, so that joins on it add no filter that would keep the counts from being reused.
+_SIZE = f"CAST(floor(least(ln(abs(value)), 1000) * {BUCKETS_PER_E}) + {1000 * BUCKETS_PER_E} AS BIGINT)"
+_BUCKET = f"coalesce(CASE WHEN value < 0 THEN -{_SIZE} WHEN value > 0 THEN {_SIZE} END, 0)"
 
 
-def _bucket(value: str) -> Column:
-    """A whole number that grows with the value, NaN last. There are at most 300,000."""
-    size = F.floor(F.least(F.log(F.abs(value)), F.lit(1000.0)) * BUCKETS_PER_E) + 1000 * BUCKETS_PER_E
-    # Never null, so that joins on it add no filter that would keep the counts from being reused.
-    return F.coalesce(F.when(F.col(value) < 0, -size).when(F.col(value) > 0, size), F.lit(0).cast("bigint"))
+def value_counts(df: DataFrame, col: str, group=()) -> DataFrame:
+    """How often each value of a column occurs in each group: group, value, n, and the
+    value's bucket, by which the counts are partitioned. Nulls are left out."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(*group, F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("*", F.expr(_BUCKET).alias("bucket")).repartition(*group, "bucket")
 
 
 def quantiles_of_counts(counts: DataFrame, probs, group=(), discrete: bool = False) -> DataFrame:
     """Exact quantiles from the result of value_counts: per group n, mean and q, an
-    array with a value for each of `probs`. Without groups there is always one row."""
-    counts = counts.withColumn("bucket", _bucket("value"))
-    whole = Window.partitionBy(*group)
-    upto = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = counts.groupBy(*group, "bucket").agg(F.sum("n").alias("size"), F.sum(F.col("value") * F.col("n")).alias("total"))
-    buckets = buckets.select(
-        *[F.col(g).alias(f"in_{g}") for g in group], F.col("bucket").alias("in_bucket"), "size",
-        (F.sum("size").over(upto) - F.col("size")).alias("before"), F.sum("size").over(whole).alias("n_values"),
-        (F.sum("total").over(whole) / F.sum("size").over(whole)).alias("mean"),
-    )
-    # Positions count from 0; an interpolated one may lie between two values.
-    n = F.col("n_values")
-    places = [F.greatest(F.ceil(n * p) - 1, F.lit(0)).cast("double") if discrete else (n - 1) * F.lit(float(p)) for p in probs]
-    buckets = buckets.withColumn("places", F.array(*places)).where(
-        F.exists("places", lambda x: (F.ceil(x) >= F.col("before")) & (F.floor(x) < F.col("before") + F.col("size"))))
-    same = F.col("bucket") == F.col("in_bucket")
-    for g in group:
-        same = same & F.col(g).eqNullSafe(F.col(f"in_{g}"))
-    sorted_ = Window.partitionBy(*group, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = counts.join(buckets, same).withColumn("end", F.col("before") + F.sum("n").over(sorted_))
-
-    def value_at(place):
-        return F.max(F.when((place < F.col("end")) & (place >= F.col("end") - F.col("n")), F.col("value")))
+    array with a value for each of `probs`. Without groups there is always one row.
 
+    Totals per bucket, the join and the sort within buckets all keep the partitioning of
+    the counts. Written as SQL expressions, which take far less time to build.
+    """
+    keys = [f"`{g}`" for g in group]
+    of_group = f"PARTITION BY {', '.join(keys)}" if group else ""
+    # Positions count from 0; an interpolated one may lie between two values.
+    places = [f"CAST(greatest(ceil(n_values * {p}D) - 1, 0) AS DOUBLE)" if discrete else f"(n_values - 1) * {p}D" for p in map(float, probs)]
+    buckets = counts.groupBy(*group, "bucket").agg(F.expr("sum(n) AS size"), F.expr("sum(value * n) AS total")).selectExpr(
+        *[f"{k} AS `in_{g}`" for k, g in zip(keys, group)], "bucket AS in_bucket", "size",
+        f"sum(size) OVER ({of_group} ORDER BY bucket ROWS UNBOUNDED PRECEDING) - size AS before",
+        f"sum(size) OVER ({of_group}) AS n_values", f"sum(total) OVER ({of_group}) AS total",
+    ).selectExpr("*", f"array({', '.join(places)}) AS places").where("exists(places, x -> ceil(x) >= before AND floor(x) < before + size)")
+    same = " AND ".join(["bucket = in_bucket", *(f"{k} <=> `in_{g}`" for k, g in zip(keys, group))])
+    found = counts.join(buckets, F.expr(same)).selectExpr(
+        *keys, "value", "n", "n_values", "total", "places",
+        f"before + sum(n) OVER (PARTITION BY {', '.join([*keys, 'bucket'])} ORDER BY value ROWS UNBOUNDED PRECEDING) AS end",
+    )
+    at = lambda place: f"max(CASE WHEN {place} < end AND {place} >= end - n THEN value END)"
     found = found.groupBy(*group).agg(
-        F.coalesce(F.max("n_values"), F.lit(0)).alias("n"), F.max("mean").alias("mean"), F.max("places").alias("places"),
-        F.array(*[value_at(F.floor(F.col("places")[i])) for i in range(len(probs))]).alias("low"),
-        F.array(*[value_at(F.ceil(F.col("places")[i])) for i in range(len(probs))]).alias("high"),
+        F.expr("coalesce(max(n_values), 0) AS n"), F.expr("max(total) / max(n_values) AS mean"), F.expr("max(places) AS places"),
+        *[F.expr(f"array({', '.join(at(f'{side}(places[{i}])') for i in range(len(probs)))}) AS {name}") for side, name in (("floor", "low"), ("ceil", "high"))],
     )
-    return found.select(*group, "n", "mean", F.transform("low", lambda low, i: F.when(
-        low == F.get("high", i), low).otherwise(low + (F.get("places", i) % 1) * (F.get("high", i) - low))).alias("q"))
+    between = "transform(low, (v, i) -> CASE WHEN v = high[i] THEN v ELSE v + places[i] % 1 * (high[i] - v) END)"
+    return found.selectExpr(*keys, "n", "mean", f"{between} AS q")
 
 
 def mean_and_quartiles(df: DataFrame, col: str, group=()) -> DataFrame:

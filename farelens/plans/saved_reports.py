@@ -1,8 +1,8 @@
-"""Saved reports written and read back, to check the text sinks end to end.
+"""Text files written and read back, to check sources and sinks end to end.
 
-Each query runs a question over the tables, saves its report with the sink the
+The report queries run a question over the tables, save its report with the sink the
 file jobs use (one part file, refusing to overwrite) into a fresh folder under
-the session's shared checkpoint folder, and returns the saved lines as read
+the session's shared checkpoint folder, and return the saved lines as read
 back from storage with the text source: line_no and value.
 """
 
@@ -44,3 +44,12 @@ def saved_outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = questions.top_outliers(_trips(spark, tables_dir), "total_amount", exact=False)
     write_list_report(top, "total_amount", folder)
     return _read_back(spark, folder)
+
+
+def landed_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip line as a trip job receives it: landed in bzip2 text files, one for each
+    task, and read from them with file names and line numbers."""
+    folder = f"{new_run_dir(spark, 'landed_trip_lines')}/landed"
+    lines = trip_lines_table(spark, tables_dir).select("value")
+    lines.write.option("compression", "bzip2").option("lineSep", "\n").text(folder)
+    return read_text_lines(spark, folder)

@@ -21,15 +21,16 @@ def values(spark):
     rows += [("close", 1000 + rng.random()) for _ in range(500)]
     rows += [("one", 3.0), ("two", 1.0), ("two", 2.0), ("two", None), (None, 5.0), (None, 6.0)]
     rows += [("odd", x) for x in (float("inf"), float("-inf"), 0.0, 5e-324, -5e-324)]
+    rows += [("not", x) for x in (float("nan"), float("nan"), 1.0, -1.0, 2.0)]
     return spark.createDataFrame(rows, "name string, x double")
 
 
 def test_interpolated_quantiles(values):
     found = stats.quantiles_of_counts(stats.value_counts(values, "x", ["name"]), PROBS, ["name"])
-    rows = values.where("name IS DISTINCT FROM 'odd'").groupBy("name")
+    rows = values.where("coalesce(name, '') NOT IN ('odd', 'not')").groupBy("name")
     right = rows.agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.percentile("x", list(PROBS)).alias("q")).collect()
     got = {r.name: r for r in found.collect()}
-    assert len(got) == len(right) + 1
+    assert len(got) == len(right) + 2
     for r in right:
         assert got[r.name].n == r.n
         assert got[r.name].mean == pytest.approx(r.mean)
@@ -40,7 +41,8 @@ def test_discrete_quantiles(values):
     found = stats.quantiles_of_counts(stats.value_counts(values, "x", ["name"]), PROBS, ["name"], discrete=True)
     exprs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY x)").alias(f"q{i}") for i, p in enumerate(PROBS)]
     right = {r[0]: list(r[1:]) for r in values.groupBy("name").agg(*exprs).collect()}
-    assert {r.name: list(r.q) for r in found.collect()} == right
+    as_text = lambda q: [str(x + 0.0) for x in q]
+    assert {r.name: as_text(r.q) for r in found.collect()} == {name: as_text(q) for name, q in right.items()}
 
 
 def test_no_values(values):
