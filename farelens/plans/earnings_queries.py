@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions import pickup_date, pickup_date_text
+from farelens.functions.places import cell, has_position
 from farelens.operators import cleaning, rates
 from farelens.operators import feed as feed_ops
 from farelens.operators.shifts import driver_shifts as shifts_of
@@ -61,13 +62,8 @@ def pickup_area_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid trips, revenue and mean money per minute for each pickup area of 0.01 by 0.01
     degree and hour of day. Trips without a position are left out."""
     trips = rates.with_pickup_hour(cleaning.paid_trips(_trips(spark, tables_dir)))
-    lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
-    placed = trips.where(lon.between(-180, 180) & lat.between(-90, 90) & ~((lon == 0) & (lat == 0)))
-
-    def cell(degrees):
-        return F.floor(degrees.cast("decimal(12,6)") * 100).cast("int")
-
-    return placed.groupBy(cell(lon).alias("lon_cell"), cell(lat).alias("lat_cell"), "pickup_hour").agg(
+    placed = trips.where(has_position("pickup_longitude", "pickup_latitude"))
+    return placed.groupBy(cell("pickup_longitude").alias("lon_cell"), cell("pickup_latitude").alias("lat_cell"), "pickup_hour").agg(
         F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue"),
         F.avg(rates.per_minute()).alias("mean_per_minute"),
     )

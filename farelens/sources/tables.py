@@ -2,10 +2,11 @@
 
   trip_lines     raw text lines of landed trip files: file_name, line_no, value
   trip_feed      typed trip records of the live feed, in arrival order
+  feed_export    raw text lines of the feed's trips, as its operator exports them
   payment_types  payment codes and their labels
 
 Reads are lazy, so Catalyst prunes columns and pushes filters into the scan.
-The three trip tables are read with their declared schemas, so no file footer
+The tables are read with their declared schemas, so no file footer
 is read to infer one and a file with other column types fails clearly.
 """
 
@@ -42,5 +43,9 @@ def trip_feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_feed", FEED_SCHEMA)
 
 
+def feed_export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "feed_export", LINE_SCHEMA)
+
+
 def payment_types_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "payment_types", PAYMENT_TYPES_SCHEMA)

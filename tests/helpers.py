@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("trip_lines", "trip_feed", "payment_types")
+TABLES = ("trip_lines", "trip_feed", "feed_export", "payment_types")
 
 
 def duck_rows(tables_dir: str, sql: str):

@@ -13,6 +13,8 @@ MODULES = [
     "farelens.plans.trip_queries",
     "farelens.plans.feed_queries",
     "farelens.plans.earnings_queries",
+    "farelens.plans.fleet_queries",
+    "farelens.plans.reconciliation",
     "farelens.plans.archive",
     "farelens.streaming.feed_jobs",
     "farelens.streaming.dedup",
