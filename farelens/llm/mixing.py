@@ -4,8 +4,10 @@ Each source gets a target number of words. All its documents start with the same
 expected number of copies, target / source size. The whole part is certain; the
 fractions are settled by pivotal rounding: two documents with open fractions
 exchange expected words at random until one of the fractions is 0 or 1, and the
-one still open meets the next document. No words are lost or gained on the way,
-and every document keeps its expected number of copies.
+one still open meets the next document. No words are lost or gained on the way.
+As small documents settle first, a large one would be open in the end, and rounding it
+could miss the target by half its words. So it is settled at random too, and smaller
+documents make up for it with a copy more or less.
 
 Documents are dealt into groups of bounded size, so that a source with a third of
 the corpus is spread over many tasks. Each group ends with at most one open
@@ -23,8 +25,10 @@ from farelens.llm.common import SPACE, checkpointed
 
 # Documents, or open documents of the level below, that one group settles.
 GROUP_SIZE = 4096
+# Orders tried in which small documents make up for a large one.
+_ORDERS = 8
 
-_ROUNDED = "doc_id bigint, source string, size bigint, leaf bigint, fraction double, extra int"
+_ROUNDED = "doc_id bigint, source string, size bigint, leaf bigint, copies int, fraction double"
 
 
 def word_count(text: str):
@@ -64,14 +68,9 @@ def source_targets(sizes: DataFrame, weights=(1, 2, 3), max_repeat: int = 3) ->
     )
 
 
-def _settle(pdf: pd.DataFrame, seed: int, level: int, last: bool) -> pd.DataFrame:
-    """Pivotal rounding of one group. At most one row stays open (extra is -1); on
-    the last level it goes to the nearer side, which keeps its source's words closest
-    to the target."""
-    # Large documents first, so that the one left open at the end is mostly small.
-    pdf = pdf.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
-    rng = np.random.default_rng([seed, level, int(pdf["leaf"].iloc[0]), int(pdf["size"].sum())])
-    draws, size, fraction = rng.random(len(pdf)).tolist(), pdf["size"].tolist(), pdf["fraction"].tolist()
+def _pair_up(size: list, fraction: list, copies: list, draws: list):
+    """Settle documents two by two, each for a whole number of copies. Returns the one that
+    stays open, or None."""
     j = None
     for i, draw in enumerate(draws):
         if not 0 < fraction[i] < 1:
@@ -87,16 +86,57 @@ def _settle(pdf: pd.DataFrame, seed: int, level: int, last: bool) -> pd.DataFram
         fraction[giver] -= moved / size[giver]
         fraction[taker] += moved / size[taker]
         settled = giver if emptied else taker
-        fraction[settled] = 0.0 if emptied else 1.0
+        fraction[settled], copies[settled] = 0.0, copies[settled] + (not emptied)
         j = taker if emptied else giver
         if not 1e-12 < fraction[j] < 1 - 1e-12:
-            fraction[j] = float(round(fraction[j]))
+            fraction[j], copies[j] = 0.0, copies[j] + round(fraction[j])
             j = None
-    if last and j is not None:
-        fraction[j] = float(fraction[j] >= 0.5)
-    fraction = np.array(fraction)
-    still_open = (fraction > 0) & (fraction < 1)
-    return pdf.assign(fraction=fraction, extra=pd.array(np.where(still_open, -1, np.rint(fraction)), dtype="int32"))
+    return j
+
+
+def _spread(words: float, size: list, copies: list, order: list, max_repeat: int):
+    """Give `words` more (or, if negative, less) to documents in whole copies, one each in
+    turn. Returns the copies and the words that are left."""
+    copies, step, moved = list(copies), 1 if words > 0 else -1, True
+    while moved:
+        moved = False
+        for i in order:
+            if size[i] <= abs(words) and 0 <= copies[i] + step <= max_repeat:
+                copies[i] += step
+                words -= step * size[i]
+                moved = True
+    return copies, words
+
+
+def _settle(pdf: pd.DataFrame, seed: int, level: int, last: bool, max_repeat: int) -> pd.DataFrame:
+    """Pivotal rounding of one group. At most one row keeps a fraction, of a small document
+    if the others can make up for the large ones. On the last level none does."""
+    pdf = pdf.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
+    rng = np.random.default_rng([seed, level, int(pdf["leaf"].iloc[0]), int(pdf["size"].sum())])
+    size, fraction, copies = (pdf[c].tolist() for c in ("size", "fraction", "copies"))
+    j = _pair_up(size, fraction, copies, rng.random(len(pdf)).tolist())
+    if j is not None:
+        orders = [[i for i in rng.permutation(len(pdf)).tolist() if i != j] for _ in range(_ORDERS)]
+        up = int(rng.random() < fraction[j])
+        ways = []
+        for taken in (up, 1 - up):
+            # Of a few orders, the one that leaves the fewest words.
+            spread = [_spread(size[j] * (fraction[j] - taken), size, copies, order, max_repeat) for order in orders]
+            found, words = min(spread, key=lambda s: abs(s[1]))
+            found[j] += taken
+            room = [i for i in orders[0] if (found[i] < max_repeat if words > 0 else found[i] > 0) and size[i] > abs(words)]
+            ways.append((not room and abs(words) > 0, abs(words), len(ways), found, words, room))
+            if room or not words:
+                break
+        stuck, _, _, found, words, room = min(ways)
+        if last or not stuck:
+            copies, fraction[j] = found, 0.0
+        if room and not stuck:  # the smallest document that can hold the rest
+            i = min(room, key=lambda i: (size[i], i))
+            copies[i], fraction[i] = copies[i] - (words < 0), words / size[i] % 1
+            if last:
+                copies[i], fraction[i] = copies[i] + (fraction[i] >= 0.5), 0.0
+    return pdf.assign(copies=pd.array(copies, dtype="int32"), fraction=fraction)
 
 
 def mixing_plan(docs: DataFrame, size=None, weights=(1, 2, 3), max_repeat: int = 3, seed: int = 0) -> DataFrame:
@@ -120,30 +160,30 @@ def mixing_plan(docs: DataFrame, size=None, weights=(1, 2, 3), max_repeat: int =
     leaves = F.ceil(F.col("n_docs") / GROUP_SIZE)
     open_ = planned.where("size > 0").select(
         "doc_id", "source", "size", F.pmod(F.xxhash64("doc_id"), leaves).alias("leaf"),
-        (F.col("rate") - F.floor("rate")).alias("fraction"),
+        F.floor("rate").cast("int").alias("copies"), (F.col("rate") - F.floor("rate")).alias("fraction"),
     )
     groups = (targets.agg(F.max("n_docs")).first()[0] or 0) // GROUP_SIZE + 1
     settled, level = None, 0
     while True:
         last = groups == 1
-        settle = partial(_settle, seed=seed, level=level, last=last)
+        settle = partial(_settle, seed=seed, level=level, last=last, max_repeat=max_repeat)
         rounded = checkpointed(
             open_.groupBy("source", "leaf").applyInPandas(lambda pdf: settle(pdf), _ROUNDED)
         )
-        done = rounded.where("extra >= 0").select("doc_id", "source", "extra")
+        done = rounded.where("fraction = 0").select("doc_id", "source", "copies")
         settled = done if settled is None else settled.union(done)
         if last:
             break
-        open_ = rounded.where("extra < 0").drop("extra").withColumn("leaf", F.floor(F.col("leaf") / GROUP_SIZE))
+        open_ = rounded.where("fraction > 0").withColumn("leaf", F.floor(F.col("leaf") / GROUP_SIZE))
         groups, level = (groups - 1) // GROUP_SIZE + 1, level + 1
-    settled = settled.select(F.col("doc_id").alias("settled_id"), F.col("source").alias("settled_source"), "extra")
+    settled = settled.select(F.col("doc_id").alias("settled_id"), F.col("source").alias("settled_source"), "copies")
     return planned.join(
         settled,
         planned["doc_id"].eqNullSafe(settled["settled_id"]) & planned["source"].eqNullSafe(settled["settled_source"]),
         "left",
     ).select(
         "doc_id", "source", "size", "source_size", "target",
-        F.coalesce(F.floor("rate") + F.col("extra"), F.lit(1)).cast("int").alias("copies"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
     )
 
 

@@ -181,6 +181,18 @@ def test_mix_comes_near_its_targets_and_repeats(spark, monkeypatch):
     assert mixed.count() == plan.agg(F.sum("copies")).first()[0]
 
 
+def test_small_documents_make_up_for_a_dominant_one(spark):
+    # Each source has one document with over half of its words.
+    sizes = [(s, n) for s in ("a", "b", "c") for n in (3000, *range(40, 440, 20))]
+    docs = spark.createDataFrame([(i, s, "word " * n) for i, (s, n) in enumerate(sizes)], "doc_id bigint, source string, text string")
+    for seed in range(5):
+        rows = mixing.mixing_plan(docs, seed=seed).collect()
+        for source in "abc":
+            own = [r for r in rows if r.source == source]
+            assert sum(r.copies * r.size for r in own) == pytest.approx(own[0].target, rel=0.01)
+            assert all(0 <= r.copies <= 3 for r in own)
+
+
 def test_mix_of_odd_rows(odd_docs):
     assert mixing.mix_sources(odd_docs).select("doc_id").distinct().count() >= 4
     assert mixing.mixing_plan(odd_docs).count() == 13
