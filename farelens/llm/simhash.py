@@ -3,21 +3,24 @@
 A fingerprint is 64 bits; two documents are near-duplicates when few bits differ.
 The search for all close pairs is exact:
 
-  * The 64 bits are cut into bands. Two fingerprints within `max_distance` bits of
-    each other are within max_distance // bands bits in at least one band, so each
-    band is searched alone, with that smaller radius.
-  * Each band has a vantage-point tree. A node holds a vantage fingerprint and a
+  * The 64 bits are cut into bands. Of two fingerprints within `max_distance` bits of each
+    other, some choice of `together` bands differs in few bits or none: with 4 bits in 6
+    bands, two bands are equal. So each choice of bands is searched alone, with that
+    smaller radius.
+  * Each choice has a vantage-point tree. A node holds a vantage fingerprint and a
     median distance; fingerprints nearer than the median live on its left, the
     others on its right. The leaves are shards, each compared in one task.
   * By the triangle inequality, a fingerprint can have partners across a node's
     boundary only if its own distance is within the radius of it. Only those
-    visit the other side as guests.
+    visit the other side as guests; with radius 0 there are none.
 
 Equal fingerprints are collapsed before the search, and each shard returns a
 spanning forest of its links instead of all pairs, so large groups of copies stay
 linear in size.
 """
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -26,12 +29,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.common import checkpointed, utf8
-from farelens.llm.components import connected_components
+from farelens.operators.components import connected_components
 
 BITS = 64
-# Fingerprints that the trees are built from, and about how many a shard holds.
+# Fingerprints that the trees are built from, their greatest depth, and about how many
+# fingerprints a shard holds.
 TREE_SAMPLE = 100_000
-SHARD_SIZE = 4096
+MAX_DEPTH = 12
+SHARD_SIZE = 1 << 14
 
 
 def simhash(text: bytes, shingle: int) -> int:
@@ -65,9 +70,17 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(compute, "doc_id bigint, fingerprint bigint")
 
 
-def band_masks(bands: int) -> np.ndarray:
+def band_masks(bands: int, together: int) -> np.ndarray:
+    """The bits of every choice of `together` out of `bands` bands."""
     edges = [BITS * i // bands for i in range(bands + 1)]
-    return np.array([(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])], dtype=np.uint64)
+    own = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
+    return np.array([sum(some) for some in combinations(own, together)], dtype=np.uint64)
+
+
+def band_radius(max_distance: int, bands: int, together: int) -> int:
+    """The bits that may differ in the `together` bands with the fewest, at worst."""
+    each, rest = divmod(max_distance, bands)
+    return together * each + max(0, together - (bands - rest))
 
 
 def build_tree(sample: np.ndarray, depth: int, seed: int = 0):
@@ -112,6 +125,19 @@ def route(points: np.ndarray, vantages: np.ndarray, medians: np.ndarray, depth:
     return who, node - ((1 << depth) - 1), guest
 
 
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add links between points a and b to a forest in which every point knows its root."""
+    while True:
+        ra, rb = root[a], root[b]
+        apart = ra != rb
+        if not apart.any():
+            return
+        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
+        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def forest_of_links(homes: np.ndarray, points: np.ndarray, max_distance: int) -> np.ndarray:
     """For each point, the index of a linked point that stands for its group.
     `homes` are the first of `points`; links join a home and any point."""
@@ -119,56 +145,68 @@ def forest_of_links(homes: np.ndarray, points: np.ndarray, max_distance: int) ->
     step = max(1, (1 << 22) // max(1, len(homes)))
     for i in range(0, len(points), step):
         a, b = np.nonzero(np.bitwise_count(points[i:i + step, None] ^ homes) <= max_distance)
-        a += i
-        while True:
-            ra, rb = root[a], root[b]
-            apart = ra != rb
-            if not apart.any():
-                break
-            a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-            np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
-            while (root[root] != root).any():
-                root = root[root]
+        _join(root, a + i, b)
     return root
 
 
-def links(distinct: DataFrame, max_distance: int, bands: int) -> DataFrame:
+def forest_within_runs(points: np.ndarray, keys: np.ndarray, max_distance: int) -> np.ndarray:
+    """As forest_of_links, but only points with equal keys are compared. They must lie side
+    by side."""
+    root, ends = np.arange(len(points)), np.searchsorted(keys, keys, side="right")
+    ahead, at = 1, np.arange(len(points))
+    while len(at):
+        at = at[at + ahead < ends[at]]
+        near = at[np.bitwise_count(points[at] ^ points[at + ahead]) <= max_distance]
+        _join(root, near, near + ahead)
+        ahead += 1
+    return root
+
+
+def links(distinct: DataFrame, max_distance: int, bands: int, together: int) -> DataFrame:
     """Links (a, b) between the ids of fingerprints at most `max_distance` bits
     apart: enough of them to connect all that are connected. `distinct` has
     one row (id, fingerprint) per fingerprint."""
     n = distinct.count()
-    depth = max(0, int(np.ceil(np.log2(max(1, n) / SHARD_SIZE))))
-    # The trees are built from a bounded sample; every fingerprint is then routed.
-    rate = min(1.0, max(TREE_SAMPLE, 16 << depth) / max(1, n))
-    chosen = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < F.lit(int(rate * (1 << 30))))
+    depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(max(1, n) / SHARD_SIZE)))))
+    # The trees are built from a sample of fixed size; every fingerprint is then routed.
+    chosen = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < int(min(1.0, TREE_SAMPLE / max(1, n)) * (1 << 30)))
     sample = chosen.select("fingerprint").toPandas()["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64)
-    masks, radius = band_masks(bands), max_distance // bands
+    masks, radius = band_masks(bands, together), band_radius(max_distance, bands, together)
     trees = distinct.sparkSession.sparkContext.broadcast([build_tree(np.sort(sample & m), depth) for m in masks])
+    # With radius 0, partners are equal in their bands. So a leaf that is too large for one
+    # task is split by a hash of those bits, and only equal ones are compared.
+    splits = max(1, -(-n // (SHARD_SIZE << depth))) if radius == 0 else 1
 
     def shards(frames):
         for pdf in frames:
             points = pdf["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64)
-            for band, (mask, tree) in enumerate(zip(masks, trees.value)):
+            for choice, (mask, tree) in enumerate(zip(masks, trees.value)):
                 who, leaf, guest = route(points & mask, *tree, depth, radius)
+                part = (((points[who] & mask) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(splits)
                 yield pd.DataFrame({
-                    "shard": (band << depth) + leaf, "guest": guest,
+                    "shard": ((choice << depth) + leaf) * splits + part.astype(np.int64), "choice": np.int32(choice), "guest": guest,
                     "id": pdf["id"].to_numpy()[who], "fingerprint": pdf["fingerprint"].to_numpy()[who],
                 })
 
     def search(pdf):
-        pdf = pdf.sort_values(["guest", "id"])
         points = pdf["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64)
-        root = forest_of_links(points[: int((~pdf["guest"]).sum())], points, max_distance)
-        linked, ids = root != np.arange(len(root)), pdf["id"].to_numpy()
+        keys = points & masks[pdf["choice"].iloc[0]]
+        order = np.lexsort((pdf["id"], keys)) if radius == 0 else np.lexsort((pdf["id"], pdf["guest"]))
+        points, keys, ids = points[order], keys[order], pdf["id"].to_numpy()[order]
+        if radius == 0:
+            root = forest_within_runs(points, keys, max_distance)
+        else:
+            root = forest_of_links(points[: int((~pdf["guest"]).sum())], points, max_distance)
+        linked = root != np.arange(len(root))
         return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
     return (
-        distinct.mapInPandas(shards, "shard bigint, guest boolean, id bigint, fingerprint bigint")
+        distinct.mapInPandas(shards, "shard bigint, choice int, guest boolean, id bigint, fingerprint bigint")
         .groupBy("shard").applyInPandas(search, "a bigint, b bigint")
     )
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4, bands: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4, bands: int = 6, together: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of docs.
 
     component_id is the smallest doc_id reachable over links of at most
@@ -182,7 +220,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4, ba
     distinct = prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     # A doc_id on two rows with different texts ties their fingerprints together,
     # since links are between ids.
-    found = connected_components(links(distinct, max_distance, bands))
+    found = connected_components(links(distinct, max_distance, bands, together))
     groups = distinct.join(found, distinct["id"] == found["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
