@@ -9,7 +9,7 @@ length, below which it passes.
 Everything is built-in functions; a document is judged where it is read.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.llm.common import SPACE
@@ -91,16 +91,23 @@ def jensen_shannon(a, b) -> Column:
     return let(shares(a), lambda p: let(shares(b), lambda q: divergence(p, q)))
 
 
-def language_references(docs: DataFrame, least_chars: int = 5000, common_words: int = 12) -> DataFrame:
-    """(lang, common, word_counts, class_counts) over all documents of each language with at
-    least `least_chars` characters of text; less says little about what is usual.
+def language_references(docs: DataFrame, prior_chars: int = 5000, common_words: int = 12) -> DataFrame:
+    """(lang, common, word_counts, class_counts) over all documents of each language that
+    has a word.
 
-    The common words come from a mergeable top-k sketch, so no task holds the vocabulary.
+    The character classes of each language start from `prior_chars` characters with the
+    shares of all documents. So the little text of a small language does not set its own
+    standard, and its reference becomes its own as it grows. The common words come from a
+    mergeable top-k sketch, so no task holds the vocabulary.
     """
     rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").cast("string").alias("lang"), "text")
-    classes = rows.select("lang", F.length("text").alias("n_chars"), class_counts("text").alias("c")).groupBy("lang").agg(
-        F.sum("n_chars").alias("n_chars"), F.array(*[F.sum(F.col("c")[i]) for i in range(len(CHARACTER_CLASSES))]).alias("class_counts"))
-    classes = classes.where(F.col("n_chars") >= least_chars)
+    n = len(CHARACTER_CLASSES)
+    classes = rows.select("lang", class_counts("text").alias("c")).groupBy("lang").agg(*[F.sum(F.col("c")[i]).alias(f"c{i}") for i in range(n)])
+    # One row per language.
+    everything = Window.partitionBy()
+    total = sum(F.sum(f"c{i}").over(everything) for i in range(n))
+    prior = [F.coalesce(F.try_divide(prior_chars * F.sum(f"c{i}").over(everything), total), F.lit(0.0)) for i in range(n)]
+    classes = classes.select("lang", F.array(*[F.col(f"c{i}") + prior[i] for i in range(n)]).alias("class_counts"))
     counted = rows.select("lang", F.explode(words("text")).alias("word")).groupBy("lang").agg(
         F.expr(f"approx_top_k(word, {common_words}, 10000)").alias("top"), F.count(F.lit(1)).alias("n_words"))
     return classes.join(counted, "lang").select(
