@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 ORDER = 4
 UNKNOWN = "und"
 _DISCOUNT = 0.75
-# The posterior of a text counts this many characters at most, so that long texts
-# do not all have a score of 1.
-_SCORED_CHARACTERS = 20
 # Languages that share tables. Each n-gram takes a cell per language of its table, so with
 # tables of bounded width memory grows with the number of languages, not with its square.
 TABLE_LANGUAGES = 16
@@ -111,6 +108,7 @@ class LanguageModels:
         """grams: lang, gram (ORDER characters, spaces as word boundaries) and uses."""
         self.languages = sorted(grams["lang"].unique())
         self.limits = {lang: np.inf for lang in self.languages}
+        self.sharpness = 1.0
         n_characters = grams["gram"].str[-1].nunique()
         self.tables = [_Table(grams[grams["lang"].isin(self.languages[i:i + TABLE_LANGUAGES])], n_characters)
                        for i in range(0, len(self.languages), TABLE_LANGUAGES)]
@@ -144,13 +142,16 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray):
     return place, keys[place] == wanted
 
 
-def train_language_models(docs: DataFrame, per_language: int = 1000, accepted: float = 0.999) -> LanguageModels:
+def train_language_models(docs: DataFrame, per_language: int = 1000, accepted: float = 0.999,
+                          certain: float = 0.95) -> LanguageModels:
     """Learn from the `text` and `lang` of docs, or return None if no row has both.
 
     Every language with a letter to learn from gets a model, fitted on a bounded sample:
     about `per_language` whole documents, or all if there are fewer. Only its counts of
     character n-grams come to the driver. `accepted` is the share of a
-    language's sample that its rejection limit lets through.
+    language's sample that its rejection limit lets through. Scores are calibrated on the
+    sample too: in each language, that share `certain` of its texts scores at least `certain`
+    against the closest other language.
     """
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
@@ -173,19 +174,26 @@ def train_language_models(docs: DataFrame, per_language: int = 1000, accepted: f
             costs, size = models.text_costs(batch.column(0))
             place = np.array([models.languages.index(x) if x in models.languages else -1 for x in batch.column(1).to_pylist()], dtype=int)
             some = (size > 0) & (place >= 0)
+            costs, size, place = costs[some], size[some], place[some]
+            own = costs[np.arange(len(place)), place]
+            costs[np.arange(len(place)), place] = np.inf
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1).filter(pa.array(some)), pa.array(costs[some, place[some]])], ["lang", "cost"])
-
-    limits = sample.select("text", "lang").mapInArrow(own_costs, "lang string, cost double").groupBy("lang").agg(
-        F.percentile_approx("cost", accepted, 10_000).alias("limit"))
-    models.limits.update({r["lang"]: r["limit"] for r in limits.collect()})
+                [batch.column(1).filter(pa.array(some)), pa.array(own), pa.array((costs.min(axis=1, initial=np.inf) - own) * np.sqrt(size))],
+                ["lang", "cost", "lead"])
+
+    found = sample.select("text", "lang").mapInArrow(own_costs, "lang string, cost double, lead double").groupBy("lang").agg(
+        F.percentile_approx("cost", accepted, 10_000).alias("limit"), F.percentile_approx("lead", 1 - certain, 10_000).alias("lead")).collect()
+    models.limits.update({r["lang"]: r["limit"] for r in found})
+    least = min((r["lead"] for r in found if 0 < r["lead"] < np.inf), default=None)
+    if least is not None:
+        models.sharpness = np.log(certain / (1 - certain)) / least
     return models
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """(doc_id, lang_pred, score, accepted) for every row of docs.
 
-    score is the language's posterior among all, from 0 to 1. accepted is false if the
+    score is how sure the language is among all, from 0 to 1, as calibrated in training. accepted is false if the
     text fits its best language worse than the rejection limit. Texts that are
     null or hold no letter, and all texts if models is None, get 'und', 0 and false.
     """
@@ -197,7 +205,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             else:
                 costs, size = models.text_costs(batch.column(1))
                 place, least = costs.argmin(axis=1), costs.min(axis=1)
-                weight = np.exp((least[:, None] - costs) * np.minimum(size, _SCORED_CHARACTERS)[:, None])
+                # How far the best language leads; a lead over more characters says more.
+                weight = np.exp((least[:, None] - costs) * models.sharpness * np.sqrt(size)[:, None])
                 names, limits = np.array([*models.languages, UNKNOWN], dtype=object), np.array([models.limits[x] for x in models.languages])
                 best = names[np.where(size > 0, place, -1)]
                 score, accepted = np.where(size > 0, 1 / weight.sum(axis=1), 0), (size > 0) & (least <= limits[place])
