@@ -140,7 +140,9 @@ def train_quality_model(stats: DataFrame, labels: DataFrame, penalty: float = 0.
             for half, part in pdf.groupby("half"):
                 z = np.hstack([model.features(np.stack(part["stats"])), part[["label"]].to_numpy()])
                 sums[half] += z.T @ z
-        yield pd.DataFrame({"half": [0, 1], "sums": [s.tobytes() for s in sums]})
+        seen = [half for half in (0, 1) if sums[half].any()]
+        if seen:
+            yield pd.DataFrame({"half": seen, "sums": [sums[half].tobytes() for half in seen]})
 
     def add(pdf):
         return pd.DataFrame({"half": pdf["half"].iloc[:1], "sums": [sum(map(np.frombuffer, pdf["sums"])).tobytes()]})
@@ -150,9 +152,10 @@ def train_quality_model(stats: DataFrame, labels: DataFrame, penalty: float = 0.
         "some", F.floor(F.spark_partition_id() / 64)
     )
     partial = partial.groupBy("half", "some").applyInPandas(add, "half int, sums binary")
-    halves = [np.frombuffer(r["sums"]).reshape(size, size) for r in
-              partial.groupBy("half").applyInPandas(add, "half int, sums binary").sort("half").collect()]
-    if not halves or not (halves[0] + halves[1])[-2, -2]:
+    halves = [np.zeros((size, size)), np.zeros((size, size))]
+    for row in partial.groupBy("half").applyInPandas(add, "half int, sums binary").collect():
+        halves[row["half"]] = np.frombuffer(row["sums"]).reshape(size, size)
+    if not (halves[0] + halves[1]).any():
         return model
     other_half = [ridge(halves[1], penalty), ridge(halves[0], penalty)]
 

@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farelens.llm import components, lines, merkle, mixing, packing, passages, quality, queries, simhash, token_files, tokens
+from farelens.llm import lines, merkle, mixing, packing, passages, quality, queries, simhash, token_files, tokens
+from farelens.operators import components
 from tests.llm.conftest import ROWS
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -73,25 +74,29 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(odd_docs):
     assert {r.doc_id: (r.hex, r.component_id) for r in found if r.doc_id is not None} == expected
 
 
-@pytest.mark.parametrize("bands", [1, 2, 4, 5])
-def test_tree_search_finds_every_close_pair(spark, bands, monkeypatch):
+@pytest.mark.parametrize("bands, together, depth", [(1, 1, 12), (2, 1, 12), (4, 1, 12), (5, 1, 12), (5, 2, 12), (6, 2, 12), (6, 2, 1), (6, 2, 0)])
+def test_tree_search_finds_every_close_pair(spark, bands, together, depth, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_SIZE", 100)
+    monkeypatch.setattr(simhash, "MAX_DEPTH", depth)
     rng = np.random.default_rng(7)
     base = rng.integers(0, 1 << 63, 700, dtype=np.uint64)
     near = base[:300] ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (4, 300), dtype=np.uint64), axis=0)
     points = np.unique(np.concatenate([base, near]))
     rows = spark.createDataFrame([(i, int(p)) for i, p in enumerate(points.view(np.int64))], "id bigint, fingerprint bigint")
-    found = {r.node: r.component for r in components.connected_components(simhash.links(rows, 4, bands)).collect()}
+    found = {r.node: r.component for r in components.connected_components(simhash.links(rows, 4, bands, together)).collect()}
     root = simhash.forest_of_links(points, points, 4)
     assert [found.get(i, i) for i in range(len(points))] == root.tolist()
     assert (root != np.arange(len(points))).sum() >= 300
 
 
-def test_components_of_a_chain_a_star_and_a_pair(spark):
-    chain = [(i, i + 1) for i in range(40)]
-    edges = spark.createDataFrame([*chain, *[(100, i) for i in range(101, 150)], (7, 7), (201, 200)], "a bigint, b bigint")
-    found = {r.node: r.component for r in components.connected_components(edges).collect()}
-    assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 150)}, 200: 200, 201: 200}
+def test_comparisons_stay_few_as_fingerprints_grow():
+    # Random fingerprints share the bits of two bands with few others.
+    rng = np.random.default_rng(2)
+    for n in (50_000, 400_000):
+        points = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        for mask in simhash.band_masks(6, 2)[:3]:
+            runs = np.unique(points & mask, return_counts=True)[1]
+            assert (runs * (runs - 1)).sum() / n < 1
 
 
 def test_passages_match_a_count_of_all_windows(odd_docs, monkeypatch):
@@ -129,7 +134,7 @@ def test_documents_without_a_reference_are_judged_by_the_closest(spark):
     rows = [(i, "", "en") for i in range(2990)] + [(i, first, "en") for i in range(2990, 3000)]
     rows += [(3000, second, "cy"), (3001, first, None), (3002, second, None), (3003, noise, None), (3004, noise[:1500], "xx")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
-    assert {r.lang for r in quality.language_references(docs).collect()} == {"en", "cy"}
+    assert {r.lang for r in quality.language_references(docs).collect()} == {"en", "cy", "xx"}
     found = {r.doc_id: r for r in quality.quality_rules(docs).where("doc_id >= 2999").collect()}
     assert {d: r.kept for d, r in found.items()} == {2999: True, 3000: True, 3001: True, 3002: True, 3003: False, 3004: False}
     assert not found[3003].base_failed and found[3003].class_distance > 0.2

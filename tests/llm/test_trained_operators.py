@@ -1,5 +1,6 @@
 """Operators that learn from the documents, by their accuracy on held-out ones."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,14 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     assert apart.word_costs(some) == pytest.approx(models.word_costs(some), rel=1e-5)
 
 
+def test_scores_grow_with_the_length_of_a_text(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    models = language.train_language_models(docs)
+    texts = spark.createDataFrame([(1, "the "), (2, "the house and the road " * 50)], "doc_id bigint, text string")
+    short, long = (r.score for r in language.identify_languages(texts, models).sort("doc_id").collect())
+    assert 0 < short < long <= 1
+
+
 def test_quality_of_odd_texts(spark, odd_docs, no_docs):
     stats = classifier.document_statistics(odd_docs)
     labels = spark.createDataFrame([(1, 1), (6, 0), (9, None), (99, 1)], "doc_id bigint, label int")
@@ -55,9 +64,19 @@ def test_quality_of_odd_texts(spark, odd_docs, no_docs):
     assert no_docs.where(model.score_column("text") > 0).count() == 0
 
 
-def test_isotonic_curve_never_falls():
-    import numpy as np
+def test_weights_are_those_of_ridge_regression(spark, sf0001):
+    stats = classifier.document_statistics(spark.read.parquet(f"{sf0001}/documents.parquet")).repartition(40)
+    labels = spark.read.parquet(f"{sf0001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    model = classifier.train_quality_model(stats, labels, penalty=0.1)
+    rows = stats.join(labels, "doc_id").collect()
+    x, y = model.features(np.array([r.stats for r in rows])), np.array([r.label for r in rows])
+    # Least squares with a row for each penalised weight.
+    extended = np.vstack([x, np.sqrt(0.1) * np.eye(x.shape[1])])
+    expected = np.linalg.lstsq(extended, np.append(y, np.zeros(x.shape[1])))[0]
+    assert model.weights == pytest.approx(expected, abs=1e-6)
 
+
+def test_isotonic_curve_never_falls():
     points, values = classifier.isotonic(np.array([0.1, 0.2, 0.3, 0.4]), np.array([1.0, 0, 4, 9]), np.array([10.0, 10, 4, 10]))
     assert points.tolist() == [0.1, 0.2, 0.3, 0.4]
     assert values.tolist() == pytest.approx([1.5 / 21] * 2 + [13.5 / 15] * 2)
@@ -75,6 +94,16 @@ def test_pipeline_stages_take_odd_and_empty_documents(spark, sf0001, name, stage
         assert (found.count() > 0) == bool(given)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_pipeline_stages_keep_other_columns(spark, sf0001, name, stage):
+    # Made-up columns with names that the stages could use themselves.
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select(
+        "*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in ("row_number", "lines", "row", "number", "copies")])
+    found = stage(spark, docs, sf0001)
+    assert found.columns == docs.columns and found.count() > 100
+    assert found.where("row_number != concat('row_number', doc_id) OR lines != concat('lines', doc_id) OR copies != concat('copies', doc_id)").count() == 0
+
+
 def test_one_row_of_each_group_stays(spark, sf0001):
     # Made-up texts: copies under one doc_id, without a doc_id, and under several.
     texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue", "grey")]
