@@ -22,8 +22,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def unseen_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without lines that an earlier document holds; n_chars follows the new text."""
-    kept = lines.drop_seen_lines(docs).select(*docs.columns)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    kept = lines.drop_seen_lines(docs.select("doc_id", "text", others))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    new = {"text": F.col("text"), "n_chars": n_chars}
+    return kept.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,13 +36,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     They are written with it, as a second reading could number them otherwise.
     """
     path = new_run_dir(spark, "numbered_documents")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(path)
     rows = spark.read.parquet(path)
-    found = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"), shingle=4, max_distance=4)
-    groups = found.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
-    kept = groups.groupBy("component_id").agg(first.alias("row_number"))
-    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
+    found = simhash.near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle=4, max_distance=4)
+    groups = found.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"]
+    kept = groups.groupBy("component_id").agg(first.alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
