@@ -51,14 +51,22 @@ def likeness(a, b) -> Column:
 
 
 def edited_paragraphs(a, b) -> Column:
-    """Where tree b differs from tree a: an array of (section, paragraph), counted from
-    0. Only sections whose hashes differ are looked into."""
-
-    def places(x, y):
-        longer = F.greatest(F.size(x), F.size(y))
-        return F.filter(F.transform(F.sequence(F.lit(0), longer), lambda i: i), lambda i: (i < longer) & ~F.get(x, i).eqNullSafe(F.get(y, i)))
-
-    none = F.array().cast("array<bigint>")
-    return F.flatten(F.transform(places(section_hashes(a), section_hashes(b)), lambda s: F.transform(
-        places(F.coalesce(F.get(a, s), none), F.coalesce(F.get(b, s), none)),
-        lambda p: F.struct(s.alias("section"), p.alias("paragraph")))))
+    """Where tree b holds text that tree a lacks: an array of (section, paragraph), counted
+    from 0. Exchange the trees for what was removed.
+
+    Sections with the same hash are skipped wherever they stand. A section is compared with
+    one that a alone has and that shares a paragraph; if there is none it is new as a whole,
+    and paragraph is null. Text that only moved or is repeated is no edit.
+    """
+    a, b = (F.col(t) if isinstance(t, str) else t for t in (a, b))
+    known, kept = section_hashes(a), section_hashes(b)
+    old = F.filter(a, lambda s: ~F.array_contains(kept, F.xxhash64(s)))
+    place = lambda section, paragraph: F.struct(section.alias("section"), paragraph.cast("int").alias("paragraph"))
+
+    def edits(section, at):
+        before = F.get(F.filter(old, lambda s: F.arrays_overlap(s, section)), F.lit(0))
+        new = F.filter(F.transform(section, lambda p, i: F.when(~F.array_contains(before, p), i)), lambda i: i.isNotNull())
+        return F.when(F.array_contains(known, F.xxhash64(section)), F.array().cast("array<struct<section:int,paragraph:int>>")).when(
+            before.isNull(), F.array(place(at, F.lit(None)))).otherwise(F.transform(new, lambda i: place(at, i)))
+
+    return F.flatten(F.transform(b, edits))

@@ -153,6 +153,41 @@ def test_equal_texts_have_equal_trees_and_edits_are_located(spark, odd_docs):
     assert row.likeness == pytest.approx(8 / 11)
 
 
+def test_edits_are_located_after_insertions_and_deletions(spark):
+    rng = np.random.default_rng(9)
+    pairs = []
+    for _ in range(60):  # made-up documents whose sections hold numbered sentences
+        old = [[f" s{rng.integers(1 << 40)}." for _ in range(rng.integers(1, 5))] for _ in range(rng.integers(1, 6))]
+        new = [list(s) for s in old if rng.random() > 0.2]
+        for section in new:
+            if len(section) > 1 and rng.random() < 0.4:
+                section[rng.integers(len(section))] = f" changed{rng.integers(1 << 40)}."
+            if rng.random() < 0.2:
+                section.insert(rng.integers(len(section) + 1), f" added{rng.integers(1 << 40)}.")
+        if rng.random() < 0.5:
+            new.insert(rng.integers(len(new) + 1), [" a new section.", " with two parts."])
+        pairs.append((old, new))
+
+    def expected(a, b):
+        out = []
+        for i, section in enumerate(b):
+            before = next((s for s in a if set(s) & set(section)), None)
+            out += [(i, None)] if before is None else [(i, p) for p, x in enumerate(section) if x not in before]
+        return out
+
+    # The blank line after a section belongs to its last paragraph.
+    for pair in pairs:
+        for section in (s for sections in pair for s in sections):
+            section[-1] += "\n\n"
+    text = lambda sections: "".join("".join(s) for s in sections)
+    rows = spark.createDataFrame([(i, text(a), text(b)) for i, (a, b) in enumerate(pairs)], "i int, a string, b string").select(
+        "i", merkle.merkle_tree("a").alias("a"), merkle.merkle_tree("b").alias("b"))
+    for row in rows.select("i", merkle.edited_paragraphs("a", "b").alias("new"), merkle.edited_paragraphs("b", "a").alias("gone")).collect():
+        old, new = pairs[row.i]
+        assert [tuple(e) for e in row.new] == expected(old, new)
+        assert [tuple(e) for e in row.gone] == expected(new, old)
+
+
 def test_every_row_is_edited_with_the_one_before(spark, workdir):
     # Made-up texts, some without a doc_id or with the same one.
     rows = [(None, "a" * 9), (None, "b" * 9), (4, "c" * 9), (4, "d" * 9), (4, "d" * 9), (7, "e" * 9)]
