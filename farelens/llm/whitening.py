@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def tridiagonal(matrix: np.ndarray) -> tuple:
@@ -97,6 +98,27 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def _sums(vectors: DataFrame) -> DataFrame:
+    """(size, pos, sum, n) over all vectors of one column: their sum in each dimension, apart
+    for each length that occurs. Whole numbers are summed exactly."""
+    kind = "bigint" if isinstance(vectors.schema[0].dataType.elementType, IntegralType) else "double"
+    dtype = np.int64 if kind == "bigint" else np.float64
+
+    def add(batches):
+        found = {}
+        for batch in batches:
+            sizes = pc.list_value_length(batch.column(0)).to_numpy()
+            for size in np.unique(sizes).tolist():
+                own = _matrix(batch.column(0).filter(pa.array(sizes == size)))
+                n, total = found.get(size, (0, 0))
+                found[size] = n + len(own), total + own.sum(axis=0, dtype=dtype)
+        for size, (n, total) in found.items():
+            yield pa.RecordBatch.from_pydict({"size": [size] * size, "pos": list(range(size)), "sum": pa.array(total), "n": [n] * size})
+
+    return vectors.mapInArrow(add, f"size bigint, pos bigint, sum {kind}, n bigint").groupBy("size", "pos").agg(
+        F.sum("sum").alias("sum"), F.sum("n").alias("n"))
+
+
 def _covariance(vectors: DataFrame, centred, n: int, size: int) -> np.ndarray:
     """The covariance of `n` vectors of one column; centred(matrix) takes their mean off."""
 
@@ -175,8 +197,7 @@ def fit_whitening(vectors: DataFrame, vector: str = "vector", components: int =
     have none.
     """
     rows = vectors.where(is_usable(vector)).select(F.col(vector).alias("vector"))
-    sums = rows.select(F.size("vector").alias("size"), F.posexplode("vector")).groupBy("size", "pos").agg(
-        F.sum("col").alias("sum"), F.count(F.lit(1)).alias("n")).toPandas()
+    sums = _sums(rows).toPandas()
     if sums.empty:
         return None
     own = sums[sums["size"] == sums.sort_values(["n", "size"])["size"].iloc[-1]].sort_values("pos")
