@@ -6,8 +6,9 @@ it has the same words as a window anywhere else. This takes three passes:
   1. Every window has an anchor: of the phrases in it, the one with the lowest hash.
      Equal windows have equal anchors, and neighbouring windows mostly share theirs,
      so there are few. Anchors that occur once are settled: so are their windows.
-  2. The windows whose anchors recur are compared by hash themselves. Those found
-     twice confirm a recurring passage.
+  2. The windows whose anchors recur are compared themselves, by hashes of 128 bits: among
+     10^13 windows, the chance that any two different ones share such a hash is below one
+     in 10^12. Those found twice confirm a recurring passage.
   3. The hashes show where a document holds confirmed passages. Their texts are compiled
      into Aho-Corasick automata of bounded size, which mark the words in that document.
 
@@ -30,6 +31,9 @@ BLOCK_CHARS = 8_000_000
 PHRASE = 8
 AUTOMATON_CHARS = 1_000_000
 
+# Hashes of phrases and of windows. The latter are 16 bytes, which numpy sorts as a string.
+SHORT, LONG = np.dtype(np.uint64), np.dtype("S16")
+
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     a = (a ^ (a >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + b
@@ -51,10 +55,11 @@ def sliding(values: np.ndarray, width: int, join) -> np.ndarray:
 
 def window_hashes(words: list, window: int):
     """Hashes of the phrases and of the windows of a text, and each window's anchor."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    first, second = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), dtype=SHORT).reshape(-1, 2).T
     phrase = min(PHRASE, window)
-    phrases = sliding(hashes, phrase, _mixed)
-    return phrases, sliding(hashes, window, _mixed), sliding(phrases, window - phrase + 1, np.minimum)
+    phrases = sliding(first, phrase, _mixed)
+    windows = np.stack([sliding(first, window, _mixed), sliding(second, window, _mixed)], axis=1).view(LONG).ravel()
+    return phrases, windows, sliding(phrases, window - phrase + 1, np.minimum)
 
 
 def anchors(phrases: np.ndarray, lowest: np.ndarray, width: int) -> np.ndarray:
@@ -65,20 +70,20 @@ def anchors(phrases: np.ndarray, lowest: np.ndarray, width: int) -> np.ndarray:
     return phrases[sliding(around, width, np.maximum) == phrases]
 
 
-def _dealt(hashes: list, block: int, shards: int) -> pd.DataFrame:
+def _dealt(hashes: list, kind: np.dtype, block: int, shards: int) -> pd.DataFrame:
     """A block's hashes by shard; those it has more than once are sent twice."""
-    values, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
+    values, n = np.unique(np.concatenate([np.zeros(0, kind), *hashes]), return_counts=True)
     values = np.repeat(values, np.minimum(n, 2))
-    shard = (values % np.uint64(shards)).astype(np.int64)
+    shard = (values.view(SHORT)[::kind.itemsize // 8] % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     found, starts = np.unique(shard[order], return_index=True)
     return pd.DataFrame({"shard": found, "block": block,
                          "hashes": [x.tobytes() for x in np.split(values[order], starts[1:])][: len(found)]})
 
 
-def _recurring(pdf: pd.DataFrame) -> pd.DataFrame:
+def _recurring(pdf: pd.DataFrame, kind: np.dtype) -> pd.DataFrame:
     """Of the hashes in one shard, those that occur twice, for each block that has them."""
-    sent = [np.frombuffer(x, dtype=np.uint64) for x in pdf["hashes"]]
+    sent = [np.frombuffer(x, dtype=kind) for x in pdf["hashes"]]
     values, n = np.unique(np.concatenate(sent), return_counts=True)
     twice = values[n > 1]
     back = [np.unique(x[_isin(x, twice)]) for x in sent]
@@ -91,8 +96,8 @@ def _isin(values: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
     return sorted_set[np.minimum(np.searchsorted(sorted_set, values), len(sorted_set) - 1)] == values
 
 
-def _sorted_set(pdf: pd.DataFrame) -> np.ndarray:
-    return np.sort(np.frombuffer(b"".join(pdf["hashes"]), dtype=np.uint64))
+def _sorted_set(pdf: pd.DataFrame, kind: np.dtype) -> np.ndarray:
+    return np.sort(np.frombuffer(b"".join(pdf["hashes"]), dtype=kind))
 
 
 def _words(text) -> list:
@@ -167,21 +172,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def send_anchors(pdf):
         found = (window_hashes(_words(t), window) for t in pdf["text"])
-        return _dealt([anchors(phrases, lowest, width) for phrases, _, lowest in found], pdf["block"].iloc[0], shards)
+        return _dealt([anchors(phrases, lowest, width) for phrases, _, lowest in found], SHORT, pdf["block"].iloc[0], shards)
 
     def send_windows(pdf, recurring):
-        known, out = _sorted_set(recurring), []
+        known, out = _sorted_set(recurring, SHORT), []
         for text in pdf["text"] if len(known) else ():
             _, windows, lowest = window_hashes(_words(text), window)
             out.append(windows[_isin(lowest, known)])
-        return _dealt(out, pdf["block"].iloc[0] if len(pdf) else 0, shards)
+        return _dealt(out, LONG, pdf["block"].iloc[0] if len(pdf) else 0, shards)
 
     def remove(pdf, recurring):
-        rest = _remove(pdf["text"].tolist(), _sorted_set(recurring), window)
+        rest = _remove(pdf["text"].tolist(), _sorted_set(recurring, LONG), window)
         return pd.DataFrame(rest, columns=["n_words", "n_removed", "text"]).assign(doc_id=pdf["doc_id"].to_numpy())
 
-    found = blocks.applyInPandas(send_anchors, sent).groupBy("shard").applyInPandas(_recurring, back)
-    found = blocks.cogroup(found.groupBy("block")).applyInPandas(send_windows, sent).groupBy("shard").applyInPandas(_recurring, back)
+    found = blocks.applyInPandas(send_anchors, sent).groupBy("shard").applyInPandas(lambda pdf: _recurring(pdf, SHORT), back)
+    found = blocks.cogroup(found.groupBy("block")).applyInPandas(send_windows, sent)
+    found = found.groupBy("shard").applyInPandas(lambda pdf: _recurring(pdf, LONG), back)
     return blocks.cogroup(found.groupBy("block")).applyInPandas(
         remove, "doc_id bigint, n_words bigint, n_removed bigint, text string"
     )

@@ -5,6 +5,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -112,6 +113,16 @@ def test_passages_match_a_count_of_all_windows(odd_docs, monkeypatch):
     assert sorted(rows, key=str) == sorted(expected, key=str)
 
 
+def test_windows_that_share_half_a_hash_are_different():
+    # Made-up hashes of 16 bytes in two blocks; the first two are equal in their first half only.
+    mine, other, common = (bytes([7] * 8 + [last] * 8) for last in (1, 2, 0))
+    sent = pd.DataFrame({"block": [0, 1], "hashes": [mine + common, other + common]})
+    found = passages._recurring(sent, passages.LONG)
+    assert found.to_dict("list") == {"block": [0, 1], "hashes": [common, common]}
+    known = passages._sorted_set(found, passages.LONG)
+    assert passages._isin(np.frombuffer(mine + common, dtype=passages.LONG), known).tolist() == [False, True]
+
+
 def test_quality_measures(odd_docs):
     def measures(text):
         found, rows = words(text), [x for x in (text or "").split("\n") if words(x)]
