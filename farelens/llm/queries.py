@@ -5,6 +5,7 @@ labels where it learns from them. Texts, token ids and spans are returned as che
 and counts, so that results stay small beside the corpus.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,25 +141,25 @@ def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def whole_entries(entries: np.ndarray) -> np.ndarray:
+    """Entries of embeddings as whole numbers, in steps of 1/1024."""
+    return np.floor(1024 * entries.astype(np.float64)).astype(np.int64) + 100_000
+
+
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leading eight whitened components of every embedding, one row for each.
 
     Entries are brought to whole numbers first, so that sums are exact. deviation is the
     squared distance from the mean times n squared, and null where it exceeds a long.
     """
-    raw = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(whitening.is_usable("embedding"))
-    whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
-    vectors = raw.select("vec_id", whole.alias("vector"))
-    model = whitening.fit_whitening(vectors, components=8)
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, "embedding", components=8, numbers=whole_entries)
     if model is None:
-        model = whitening.Whitening(1, [0])
-    n = F.lit(model.n).cast("bigint")
-    away = F.zip_with("vector", F.array(*[F.lit(s).cast("bigint") for s in model.sums]), lambda x, s: n * x - s)
-    deviation = F.aggregate(away, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
-    found = model.transform(vectors.where(F.size("vector") == len(model.sums)).withColumn("deviation", deviation))
+        model = whitening.Whitening(1, [0], whole_entries)
+    found = model.transform(vectors, "embedding", deviation="deviation")
     share = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
     return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
-        "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
         F.get(share, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
     )
 

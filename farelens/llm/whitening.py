@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -94,22 +94,45 @@ def leading_eigenpairs(matrix: np.ndarray, k: int) -> tuple:
     return np.array(values), np.array(vectors).reshape(-1, len(matrix)).T
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+def same_numbers(entries: np.ndarray) -> np.ndarray:
+    return entries
 
 
-def _sums(vectors: DataFrame) -> DataFrame:
-    """(size, pos, sum, n) over all vectors of one column: their sum in each dimension, apart
-    for each length that occurs. Whole numbers are summed exactly."""
-    kind = "bigint" if isinstance(vectors.schema[0].dataType.elementType, IntegralType) else "double"
-    dtype = np.int64 if kind == "bigint" else np.float64
+def usable(vectors: pa.Array) -> np.ndarray:
+    """False for a vector that is null or empty or has a null, infinite or NaN entry."""
+    good = pc.fill_null(pc.greater(pc.list_value_length(vectors), 0), False).to_numpy(zero_copy_only=False).copy()
+    entries = pc.list_flatten(vectors)
+    finite = pc.fill_null(pc.is_finite(entries), False)
+    if not pc.all(finite).as_py() and len(entries):
+        good[pc.list_parent_indices(vectors).filter(pc.invert(finite)).to_numpy()] = False
+    return good
+
+
+def _matrix(vectors: pa.Array, good: np.ndarray, numbers) -> np.ndarray:
+    """The vectors marked as good, which have one length, as lines of numbers(entries)."""
+    entries = pc.list_flatten(vectors if good.all() else vectors.filter(pa.array(good)))
+    return numbers(entries.to_numpy(zero_copy_only=False)).reshape(int(good.sum()), -1)
+
+
+def _sized(vectors: pa.Array, size: int) -> np.ndarray:
+    """True for usable vectors of one length."""
+    return usable(vectors) & (pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False) == size)
+
+
+def _sums(vectors: DataFrame, numbers) -> DataFrame:
+    """(size, pos, sum, n) over all usable vectors of one column: their sum in each dimension,
+    apart for each length that occurs. Whole numbers are summed exactly."""
+    given = np.int64 if isinstance(vectors.schema[0].dataType.elementType, IntegralType) else np.float64
+    whole = np.issubdtype(numbers(np.zeros(1, dtype=given)).dtype, np.integer)
+    dtype, kind = (np.int64, "bigint") if whole else (np.float64, "double")
 
     def add(batches):
         found = {}
         for batch in batches:
-            sizes = pc.list_value_length(batch.column(0)).to_numpy()
-            for size in np.unique(sizes).tolist():
-                own = _matrix(batch.column(0).filter(pa.array(sizes == size)))
+            column = batch.column(0)
+            good, sizes = usable(column), pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes[good]).tolist():
+                own = _matrix(column, good & (sizes == size), numbers)
                 n, total = found.get(size, (0, 0))
                 found[size] = n + len(own), total + own.sum(axis=0, dtype=dtype)
         for size, (n, total) in found.items():
@@ -119,15 +142,16 @@ def _sums(vectors: DataFrame) -> DataFrame:
         F.sum("sum").alias("sum"), F.sum("n").alias("n"))
 
 
-def _covariance(vectors: DataFrame, centred, n: int, size: int) -> np.ndarray:
-    """The covariance of `n` vectors of one column; centred(matrix) takes their mean off."""
+def _covariance(vectors: DataFrame, model: "Whitening", centred, size: int) -> np.ndarray:
+    """The covariance of centred(matrix) over all vectors of the fit; centred takes the mean off."""
 
     def products(batches):
         total = np.zeros((size, size))
         seen = False
         for batch in batches:
-            if len(batch):
-                rows, seen = centred(_matrix(batch.column(0))), True
+            good = _sized(batch.column(0), len(model.sums))
+            if good.any():
+                rows, seen = centred(_matrix(batch.column(0), good, model.numbers)), True
                 total += rows.T @ rows
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(range(size)), pa.array(list(total))], ["line", "products"])
@@ -136,7 +160,7 @@ def _covariance(vectors: DataFrame, centred, n: int, size: int) -> np.ndarray:
     lines = vectors.mapInArrow(products, "line bigint, products array<double>").groupBy("line").applyInPandas(
         lambda pdf: pd.DataFrame({"line": pdf["line"].iloc[:1], "products": [np.sum(np.stack(pdf["products"]), axis=0)]}),
         "line bigint, products array<double>")
-    return np.stack(lines.toPandas().sort_values("line")["products"]) / n
+    return np.stack(lines.toPandas().sort_values("line")["products"]) / model.n
 
 
 class Whitening:
@@ -148,8 +172,8 @@ class Whitening:
     vectors and the identity.
     """
 
-    def __init__(self, n: int, sums: list):
-        self.n, self.sums = n, sums
+    def __init__(self, n: int, sums: list, numbers=same_numbers):
+        self.n, self.sums, self.numbers = n, sums, numbers
         means = [Fraction(s) / n for s in sums]
         # In two parts, so that large values lose no digits.
         self._whole = np.array([m.__floor__() for m in means], dtype=float)
@@ -163,51 +187,65 @@ class Whitening:
     def whitened(self, matrix: np.ndarray) -> np.ndarray:
         return self.centred(matrix) @ (self.directions / np.sqrt(self.values))
 
-    def transform(self, vectors: DataFrame, vector: str = "vector", out: str = "whitened") -> DataFrame:
-        """vectors with `out` in place of `vector`: one double for each component. Vectors
-        must be usable and as long as those of the fit."""
+    def deviations(self, matrix: np.ndarray) -> pa.Array:
+        """Squared distances of whole vectors from the mean, times n squared: exact, and null
+        where they exceed a long."""
+        rough = np.square(self.centred(matrix) * self.n).sum(axis=1)
+        away = self.n * matrix - np.array(self.sums)
+        exact = np.einsum("ij,ij->i", away, away)
+        # Near the limit, where the rough value can't tell, Python's own numbers do.
+        for i in np.flatnonzero((rough > 2.0 ** 62) & (rough < 2.0 ** 64)).tolist():
+            total = sum((self.n * x - s) ** 2 for x, s in zip(matrix[i].tolist(), self.sums))
+            rough[i], exact[i] = (0, total) if total < 2 ** 63 else (2.0 ** 64, 0)
+        return pa.array(exact, mask=rough >= 2.0 ** 63)
+
+    def transform(self, vectors: DataFrame, vector: str = "vector", out: str = "whitened", deviation: str = None) -> DataFrame:
+        """vectors with `out` in place of `vector`: one double for each component, or null for a
+        vector that is not usable or not as long as those of the fit. `deviation` names a further
+        column for the deviations of whole vectors."""
 
         def column(batches):
-            at = None
             for batch in batches:
-                at = batch.schema.get_field_index(vector) if at is None else at
-                found = pa.array(list(self.whitened(_matrix(batch.column(at)))), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays(
-                    [found if i == at else c for i, c in enumerate(batch.columns)],
-                    [out if i == at else name for i, name in enumerate(batch.schema.names)])
-
-        schema = ", ".join(f"`{out}` array<double>" if f.name == vector else f"`{f.name}` {f.dataType.simpleString()}" for f in vectors.schema)
-        return vectors.mapInArrow(column, schema)
-
-
-def is_usable(vector) -> Column:
-    """False for a vector that is null or empty or has a null, infinite or NaN entry."""
-    vector = F.col(vector) if isinstance(vector, str) else vector
-    finite = lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False))
-    return F.coalesce((F.size(vector) > 0) & F.forall(vector, finite), F.lit(False))
-
-
-def fit_whitening(vectors: DataFrame, vector: str = "vector", components: int = 8):
+                given = batch.column(batch.schema.get_field_index(vector))
+                good = _sized(given, len(self.sums))
+                matrix = _matrix(given, good, self.numbers) if good.any() else np.zeros((0, len(self.sums)), dtype=np.int64)
+                # The place of each good row in the matrix; the others stay null.
+                place = pa.array(np.cumsum(good) - 1, mask=~good)
+                whitened = pa.array(list(self.whitened(matrix)), pa.list_(pa.float64())).take(place)
+                columns = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
+                columns = {out if name == vector else name: whitened if name == vector else c for name, c in columns.items()}
+                if deviation:
+                    columns[deviation] = self.deviations(matrix).take(place)
+                yield pa.RecordBatch.from_pydict(columns)
+
+        schema = [f"`{out}` array<double>" if f.name == vector else f"`{f.name}` {f.dataType.simpleString()}" for f in vectors.schema]
+        return vectors.mapInArrow(column, ", ".join(schema + [f"`{deviation}` bigint"] * bool(deviation)))
+
+
+def fit_whitening(vectors: DataFrame, vector: str = "vector", components: int = 8, numbers=same_numbers):
     """Fit a Whitening to all usable vectors of a column of numeric arrays, or return None
-    if there are none.
+    if there are none. A vector is not usable if it is null or empty or has a null, infinite
+    or NaN entry.
+
+    numbers: a function of a numpy array that all entries go through first, here and in the
+    transform, for instance to make them whole: sums of whole numbers are exact.
 
     Repeated rows count each time. Vectors must have one length; if not, those of the
     commonest length are fitted (the longer of two equally common). Directions without
     variance are no components, so there can be fewer than `components`; equal vectors
     have none.
     """
-    rows = vectors.where(is_usable(vector)).select(F.col(vector).alias("vector"))
-    sums = _sums(rows).toPandas()
+    rows = vectors.select(F.col(vector).alias("vector"))
+    sums = _sums(rows, numbers).toPandas()
     if sums.empty:
         return None
     own = sums[sums["size"] == sums.sort_values(["n", "size"])["size"].iloc[-1]].sort_values("pos")
-    model = Whitening(int(own["n"].iloc[0]), own["sum"].tolist())
-    rows, size = rows.where(F.size("vector") == len(own)), len(own)
-    spread = _covariance(rows, model.centred, model.n, size)
+    model = Whitening(int(own["n"].iloc[0]), own["sum"].tolist(), numbers)
+    spread = _covariance(rows, model, model.centred, len(own))
     values, directions = leading_eigenpairs(spread, components)
     some = values > 1e-12 * np.trace(spread)
     model.values, model.directions, model.explained = values[some], directions[:, some], values[some] / (np.trace(spread) or 1.0)
     if some.any():
-        found = _covariance(rows, model.whitened, model.n, int(some.sum()))
+        found = _covariance(rows, model, model.whitened, int(some.sum()))
         model.identity_error = float(np.abs(found - np.eye(len(found))).max())
     return model

@@ -86,11 +86,15 @@ def test_whitened_vectors_match_a_full_decomposition(spark):
     assert model.n == 1200 and model.sums == kept.sum(axis=0).tolist() and model.identity_error < 1e-9
     assert model.values == pytest.approx(values[::-1][:4], rel=1e-12)
     assert model.explained == pytest.approx(values[::-1][:4] / values.sum(), rel=1e-12)
-    found = model.transform(vectors.where(whitening.is_usable("vector") & (F.size("vector") == 12))).collect()
+    found = model.transform(vectors, deviation="away").collect()
+    assert len(found) == len(rows)
+    assert [r.away for r in found if r.whitened is None] == [None] * 4
+    found = [r for r in found if r.whitened is not None]
     expected = (kept - kept.mean(axis=0)) @ directions[:, ::-1][:, :4] / np.sqrt(values[::-1][:4])
     usable = [i for i, r in enumerate(rows) if r and len(r) == 12 and r[0] is not None]
     for row in found:
         assert np.abs(row.whitened) == pytest.approx(np.abs(expected[usable.index(row.id)]), abs=1e-9)
+        assert row.away == sum((1200 * x - s) ** 2 for x, s in zip(rows[row.id], model.sums))
     assert len(found) == 1200
 
 
@@ -104,6 +108,13 @@ def test_whitening_of_odd_tables(spark):
     assert model.n == 2 and model.values == pytest.approx([1.25]) and model.explained == pytest.approx([1.0])
 
 
+def test_deviations_end_where_a_long_does():
+    # Their squares are just below 2^63, at 2^63, far above it, and small.
+    model = whitening.Whitening(1, [0, 0])
+    rows = np.array([[3037000499, 0], [2 ** 31, 2 ** 31], [2 ** 40, 1], [3, 4]])
+    assert model.deviations(rows).to_pylist() == [3037000499 ** 2, None, None, 25]
+
+
 @pytest.mark.parametrize("case", ["random", "all equal", "rank one", "zero", "clusters"])
 def test_leading_eigenpairs(case):
     rng = np.random.default_rng(5)
