@@ -55,11 +55,18 @@ def sliding(values: np.ndarray, width: int, join) -> np.ndarray:
 
 def window_hashes(words: list, window: int):
     """Hashes of the phrases and of the windows of a text, and each window's anchor."""
-    first, second = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), dtype=SHORT).reshape(-1, 2).T
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=SHORT, count=len(words))
     phrase = min(PHRASE, window)
-    phrases = sliding(first, phrase, _mixed)
-    windows = np.stack([sliding(first, window, _mixed), sliding(second, window, _mixed)], axis=1).view(LONG).ravel()
-    return phrases, windows, sliding(phrases, window - phrase + 1, np.minimum)
+    phrases = sliding(hashes, phrase, _mixed)
+    return phrases, sliding(hashes, window, _mixed), sliding(phrases, window - phrase + 1, np.minimum)
+
+
+def long_hashes(words: list, window: int, windows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The hashes of the chosen windows, each with a second half from another hash of its words."""
+    if not chosen.any():
+        return np.zeros(0, LONG)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=SHORT, count=len(words))
+    return np.stack([windows[chosen], sliding(hashes, window, _mixed)[chosen]], axis=1).view(LONG).ravel()
 
 
 def anchors(phrases: np.ndarray, lowest: np.ndarray, width: int) -> np.ndarray:
@@ -133,10 +140,13 @@ class _Automaton:
 def _remove(texts: list, recurring: np.ndarray, window: int):
     """(words, removed words, rest) of each text."""
     out, automaton = [], _Automaton(window)
+    halves = np.sort(recurring.view(SHORT)[::2])
     for i, words in enumerate(map(_words, texts)):
         covered = np.zeros(len(words), dtype=bool)
         out.append((words, covered))
-        again = _isin(window_hashes(words, window)[1], recurring)
+        windows = window_hashes(words, window)[1]
+        again = _isin(windows, halves)
+        again[again] = _isin(long_hashes(words, window, windows, again), recurring)
         if not again.any():
             continue
         # As Latin-1, each byte is a character; spaces at both ends keep matches to whole words.
@@ -177,8 +187,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     def send_windows(pdf, recurring):
         known, out = _sorted_set(recurring, SHORT), []
         for text in pdf["text"] if len(known) else ():
-            _, windows, lowest = window_hashes(_words(text), window)
-            out.append(windows[_isin(lowest, known)])
+            words = _words(text)
+            _, windows, lowest = window_hashes(words, window)
+            out.append(long_hashes(words, window, windows, _isin(lowest, known)))
         return _dealt(out, LONG, pdf["block"].iloc[0] if len(pdf) else 0, shards)
 
     def remove(pdf, recurring):
