@@ -18,6 +18,8 @@ gets back those that recur. So a passage that a third of all documents share rea
 shard once per block, not once per document.
 """
 
+from itertools import compress
+
 import ahocorasick
 import numpy as np
 import pandas as pd
@@ -53,20 +55,23 @@ def sliding(values: np.ndarray, width: int, join) -> np.ndarray:
     return values
 
 
-def window_hashes(words: list, window: int):
-    """Hashes of the phrases and of the windows of a text, and each window's anchor."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=SHORT, count=len(words))
+def word_hashes(words: list, digest=xxhash.xxh3_64_intdigest) -> np.ndarray:
+    return np.fromiter(map(digest, words), dtype=SHORT, count=len(words))
+
+
+def phrase_hashes(hashes: np.ndarray, window: int) -> tuple:
+    """Hashes of the phrases of a text, from those of its words, and each window's anchor."""
     phrase = min(PHRASE, window)
     phrases = sliding(hashes, phrase, _mixed)
-    return phrases, sliding(hashes, window, _mixed), sliding(phrases, window - phrase + 1, np.minimum)
+    return phrases, sliding(phrases, window - phrase + 1, np.minimum)
 
 
 def long_hashes(words: list, window: int, windows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The hashes of the chosen windows, each with a second half from another hash of its words."""
     if not chosen.any():
         return np.zeros(0, LONG)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=SHORT, count=len(words))
-    return np.stack([windows[chosen], sliding(hashes, window, _mixed)[chosen]], axis=1).view(LONG).ravel()
+    second = sliding(word_hashes(words, xxhash.xxh64_intdigest), window, _mixed)
+    return np.stack([windows[chosen], second[chosen]], axis=1).view(LONG).ravel()
 
 
 def anchors(phrases: np.ndarray, lowest: np.ndarray, width: int) -> np.ndarray:
@@ -144,7 +149,7 @@ def _remove(texts: list, recurring: np.ndarray, window: int):
     for i, words in enumerate(map(_words, texts)):
         covered = np.zeros(len(words), dtype=bool)
         out.append((words, covered))
-        windows = window_hashes(words, window)[1]
+        windows = sliding(word_hashes(words), window, _mixed)
         again = _isin(windows, halves)
         again[again] = _isin(long_hashes(words, window, windows, again), recurring)
         if not again.any():
@@ -162,7 +167,7 @@ def _remove(texts: list, recurring: np.ndarray, window: int):
                     automaton.run()
                     automaton = _Automaton(window)
     automaton.run()
-    return [(len(w), int(c.sum()), b" ".join([x for x, gone in zip(w, c.tolist()) if not gone]).decode()) for w, c in out]
+    return [(len(w), int(c.sum()), b" ".join(compress(w, (~c).tolist())).decode()) for w, c in out]
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -181,15 +186,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     sent, back = "shard bigint, block bigint, hashes binary", "block bigint, hashes binary"
 
     def send_anchors(pdf):
-        found = (window_hashes(_words(t), window) for t in pdf["text"])
-        return _dealt([anchors(phrases, lowest, width) for phrases, _, lowest in found], SHORT, pdf["block"].iloc[0], shards)
+        found = (phrase_hashes(word_hashes(_words(t)), window) for t in pdf["text"])
+        return _dealt([anchors(phrases, lowest, width) for phrases, lowest in found], SHORT, pdf["block"].iloc[0], shards)
 
     def send_windows(pdf, recurring):
         known, out = _sorted_set(recurring, SHORT), []
         for text in pdf["text"] if len(known) else ():
             words = _words(text)
-            _, windows, lowest = window_hashes(words, window)
-            out.append(long_hashes(words, window, windows, _isin(lowest, known)))
+            hashes = word_hashes(words)
+            chosen = _isin(phrase_hashes(hashes, window)[1], known)
+            out.append(long_hashes(words, window, sliding(hashes, window, _mixed), chosen))
         return _dealt(out, LONG, pdf["block"].iloc[0] if len(pdf) else 0, shards)
 
     def remove(pdf, recurring):
